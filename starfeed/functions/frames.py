@@ -30,8 +30,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     A large input already arrives in many file splits and is returned as it is;
     only an input with fewer partitions than the cluster's default parallelism is
-    repartitioned round-robin.
+    repartitioned round-robin. Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

@@ -53,3 +53,68 @@ def feed_status_report(spark: SparkSession, root: str) -> DataFrame:
 def late_feed_report(spark: SparkSession, root: str) -> DataFrame:
     """Feed objects uploaded on a later day than their key's date."""
     return feeds.late_feeds(tables.feed_objects(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the lake tables as views.
+_LAYOUT = (r"regexp_full_match(object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/(.*)_"
+           r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.json') AND substr(object_key, 1, 10) = "
+           r"regexp_extract(object_key, '_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) "
+           r"AND TRY_CAST(substr(object_key, 1, 10) AS DATE) IS NOT NULL")
+
+FEED_EXTRACT_SQL = rf"""
+SELECT object_key, element_pos,
+       CAST(substr(object_key, 1, 10) AS DATE) AS feed_date,
+       regexp_extract(object_key, '^[^/]+/([^/]+)/', 1) AS source_platform,
+       regexp_extract(object_key, '^[^/]+/[^/]+/(.*)_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\.json$', 1)
+         AS source_restaurant,
+       body
+FROM feed_records
+WHERE {_LAYOUT}
+"""
+
+LATE_FEED_REPORT_SQL = rf"""
+SELECT object_key,
+       CAST(substr(object_key, 1, 10) AS DATE) AS feed_date,
+       regexp_extract(object_key, '^[^/]+/([^/]+)/', 1) AS source_platform,
+       regexp_extract(object_key, '^[^/]+/[^/]+/(.*)_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\.json$', 1)
+         AS source_restaurant,
+       last_modified,
+       CAST(date_diff('day', CAST(substr(object_key, 1, 10) AS DATE),
+                      CAST(last_modified AS DATE)) AS INTEGER) AS days_late
+FROM feed_objects
+WHERE {_LAYOUT}
+  AND CAST(last_modified AS DATE) > CAST(substr(object_key, 1, 10) AS DATE)
+"""
+
+FEED_MANIFEST_SQL = rf"""
+WITH d AS (SELECT max(CAST(substr(object_key, 1, 10) AS DATE)) AS day
+           FROM feed_objects WHERE {_LAYOUT})
+SELECT object_key, last_modified, size_bytes
+FROM feed_objects, d
+WHERE last_modified >= CAST(d.day AS TIMESTAMP)
+  AND last_modified < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
+"""
+
+FEED_STATUS_REPORT_SQL = rf"""
+WITH dates AS (
+  SELECT DISTINCT CAST(substr(object_key, 1, 10) AS DATE) AS feed_date
+  FROM feed_objects WHERE {_LAYOUT}),
+expected AS (
+  SELECT DISTINCT
+    strftime(d.feed_date, '%Y-%m-%d') || '/' || s.platform || '/' || lower(s.restaurant_name)
+      || '_' || strftime(d.feed_date, '%Y-%m-%d') || '.json' AS object_key,
+    d.feed_date, s.platform, lower(s.restaurant_name) AS restaurant
+  FROM feed_subscriptions s
+  JOIN dates d ON d.feed_date >= s.active_from
+              AND (s.active_until IS NULL OR d.feed_date <= s.active_until)),
+counts AS (SELECT object_key, count(*) AS n FROM feed_records GROUP BY object_key)
+SELECT e.object_key, e.feed_date, e.platform, e.restaurant,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'ok'
+            WHEN o.object_key IS NULL THEN 'missing'
+            WHEN regexp_full_match(o.body, '[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*') THEN 'empty'
+            ELSE 'malformed' END AS status,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS elements
+FROM expected e
+LEFT JOIN counts c ON c.object_key = e.object_key
+LEFT JOIN feed_objects o ON o.object_key = e.object_key
+"""

@@ -164,3 +164,40 @@ def approx_distinct_guests(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.total_quantiles(common.batch(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the audits, over the loaded_ tables as views.
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'restaurants' AS table_name, CAST(restaurant_id AS VARCHAR) AS key_value,
+       count(*) AS copies
+FROM loaded_restaurants WHERE restaurant_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'platforms', CAST(platform_id AS VARCHAR), count(*)
+FROM loaded_platforms WHERE platform_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'customers', CAST(customer_id AS VARCHAR), count(*)
+FROM loaded_customers WHERE customer_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'payments', CAST(payment_id AS VARCHAR), count(*)
+FROM loaded_payments WHERE payment_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'reservations', reservation_id, count(*)
+FROM loaded_reservations WHERE reservation_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+
+def _foreign_key_sql(column: str, table: str, key: str) -> str:
+    return f"""
+SELECT '{column}' AS fk_column, 'orphan' AS kind, CAST(f.{column} AS BIGINT) AS key_value,
+       count(*) AS "rows"
+FROM loaded_reservations f
+WHERE f.{column} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM loaded_{table} d WHERE d.{key} = f.{column})
+GROUP BY f.{column}
+UNION ALL
+SELECT '{column}', 'null', CAST(NULL AS BIGINT), count(*)
+FROM loaded_reservations WHERE {column} IS NULL HAVING count(*) > 0"""
+
+
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL".join(
+    _foreign_key_sql(column, table, key) for column, table, key in audit.FOREIGN_KEYS)

@@ -108,14 +108,16 @@ def cast_money(accepted: DataFrame) -> DataFrame:
                            *[money(F.col(f"payment.{n}")).alias(n) for n in S.AMOUNT_FIELDS])
 
 
-def conformed(accepted: DataFrame) -> DataFrame:
+def conformed(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted records with every conforming step applied, one row per record.
 
     Columns: the loadable columns plus ``violations`` (the column limits the row
-    breaks, in order) and ``limits_ok``.
+    breaks, in order), ``limits_ok``, the key's platform and restaurant, and any
+    ``keep`` columns.
     """
     typed = accepted.select(
-        "object_key", "element_pos", "feed_date", "source_platform", "reservation_id",
+        "object_key", "element_pos", "feed_date", "source_platform", "source_restaurant",
+        "reservation_id",
         int_from_text(trimmed(F.col("restaurant_id"))).cast("bigint").alias("restaurant_id"),
         trimmed(F.col("restaurant_name")).alias("restaurant_name"),
         trimmed(F.col("platform")).alias("platform"),
@@ -129,7 +131,8 @@ def conformed(accepted: DataFrame) -> DataFrame:
         "created_at", "updated_at",
         trimmed(F.col("payment.payment_method")).alias("payment_method"),
         int_from_text(trimmed(F.col("payment.card_last_four"))).alias("card_last_four"),
-        *[money(F.col(f"payment.{n}")).alias(n) for n in S.AMOUNT_FIELDS])
+        *[money(F.col(f"payment.{n}")).alias(n) for n in S.AMOUNT_FIELDS],
+        *keep)
     violations = F.array_compact(F.array(*[
         F.when(F.col(name).isNull()
                | (F.length(F.col(name)) > F.lit(width) if width else F.lit(False)),

@@ -171,9 +171,11 @@ def staged_record_columns() -> list[Column]:
     return out
 
 
-def accepted(annotated: DataFrame) -> DataFrame:
-    """Valid records in normalised form: origin columns, then the staged record."""
-    return keep_where(annotated, "valid").select(*ORIGIN_COLUMNS, *staged_record_columns())
+def accepted(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records in normalised form: origin columns, then the staged record
+    (plus any ``keep`` columns of the annotated frame, such as the raw body)."""
+    return keep_where(annotated, "valid").select(
+        *ORIGIN_COLUMNS, *staged_record_columns(), *keep)
 
 
 def quarantined(annotated: DataFrame) -> DataFrame:

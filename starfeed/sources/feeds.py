@@ -94,7 +94,6 @@ def lookup(records: DataFrame, platform: str, restaurant_name: str,
 def late_feeds(objects: DataFrame) -> DataFrame:
     """Feed objects uploaded on a later day than the date in their key."""
     parts = key_parts(F.col("object_key"))
-    days_late = F.datediff(F.to_date(F.col("last_modified")), parts["feed_date"])
     return (objects
             .select("object_key", "last_modified", *[v.alias(k) for k, v in parts.items()])
             .filter(F.col("is_feed"))
@@ -141,9 +140,17 @@ def expected_feeds(subscriptions: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def status_report(subscriptions: DataFrame, objects: DataFrame, records: DataFrame) -> DataFrame:
-    """ok, missing, empty or malformed, with the element count, for every expected feed."""
-    expected = expected_feeds(subscriptions, feed_dates(objects))
-    counts = records.groupBy("object_key").agg(F.count(F.lit(1)).alias("elements"))
+    """ok, missing, empty or malformed, with the element count, for every expected feed
+    of every feed date in the listing."""
+    return status_report_for(subscriptions, objects, records, feed_dates(objects))
+
+
+def status_report_for(subscriptions: DataFrame, objects: DataFrame, records: DataFrame,
+                      dates: DataFrame) -> DataFrame:
+    """The status report restricted to the feed dates in ``dates`` (column feed_date)."""
+    expected = expected_feeds(subscriptions, dates)
+    counts = (records.join(expected.select("object_key"), "object_key", "left_semi")
+              .groupBy("object_key").agg(F.count(F.lit(1)).alias("elements")))
     listed = objects.select("object_key", F.col("body").alias("_body"),
                             F.lit(True).alias("_listed"))
     elements = F.coalesce(F.col("elements"), F.lit(0)).cast("bigint")

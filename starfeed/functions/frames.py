@@ -38,3 +38,17 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one derived input feeds many branches of a job (the loadable batch
+    of a load feeds eight joins and aggregations): the validation behind it then
+    runs once instead of once per branch, and the lineage is cut, so a lost
+    executor recomputes from the checkpoint rather than from the raw feed.
+    """
+    from starfeed.session import ensure_checkpointing
+
+    ensure_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)

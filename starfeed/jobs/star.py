@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starfeed import schema as S
 from starfeed.jobs import common
 from starfeed.operators import audit, conform, dimensions as D, keymaps as K, reports, validate
+from starfeed.functions.frames import materialize
 from starfeed.plans import star_load
 
 
@@ -46,7 +47,7 @@ def insert_new_reservations(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ids given to the new platform, customer and payment rows of the batch."""
-    batch = common.batch(spark, root)
+    batch = materialize(common.batch(spark, root))
     star = common.loaded(spark, root)
     parts = [
         ("platforms", D.new_platforms(batch, star.platforms), "platform_id"),
@@ -64,7 +65,7 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _loaded_once(spark: SparkSession, root: str) -> star_load.LoadOutcome:
-    return star_load.load(common.batch(spark, root), common.loaded(spark, root))
+    return star_load.load(materialize(common.batch(spark, root)), common.loaded(spark, root))
 
 
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +73,7 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enlarged(spark: SparkSession, root: str):
-    batch = common.batch(spark, root)
+    batch = materialize(common.batch(spark, root))
     star = common.loaded(spark, root)
     added = star_load.new_dimension_rows(batch, star)
     return batch, star, star_load.enlarge(star, added)
@@ -142,7 +143,7 @@ def star_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_reason_summary(spark: SparkSession, root: str) -> DataFrame:
-    annotated = common.annotated(spark, root)
+    annotated = materialize(common.annotated(spark, root))
     return reports.rejection_reasons(annotated, conform.conformed(validate.accepted(annotated)))
 
 
@@ -152,7 +153,7 @@ def resent_reservation_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_sharing_email(spark: SparkSession, root: str) -> DataFrame:
-    batch = common.batch(spark, root)
+    batch = materialize(common.batch(spark, root))
     customers = common.loaded(spark, root).customers
     everyone = customers.unionByName(D.new_customers(batch, customers))
     return reports.shared_emails(everyone)

@@ -60,13 +60,15 @@ def star_view(star) -> DataFrame:
 
 def rejection_reasons(annotated: DataFrame, conformed_rows: DataFrame) -> DataFrame:
     """Rejected elements per feed date, platform and reason, contract and column limits."""
+    # explode_outer, then a filter on the exploded value: a plain explode of a derived
+    # array makes the optimizer push a size check below the derivation and run it twice.
     contract = (annotated.select("feed_date", "source_platform",
-                                 F.explode("reasons").alias("reason")))
+                                 F.explode_outer("reasons").alias("reason")))
     limits = (conformed_rows.select("feed_date", "source_platform",
-                                    F.explode("violations").alias("_column"))
+                                    F.explode_outer("violations").alias("_column"))
               .select("feed_date", "source_platform",
                       F.concat(F.lit("limit_"), F.col("_column")).alias("reason")))
-    return (contract.unionByName(limits)
+    return (contract.unionByName(limits).filter(F.col("reason").isNotNull())
             .groupBy("feed_date", "source_platform", "reason")
             .agg(F.count(F.lit(1)).alias("elements")))
 

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_SPACE = "[ \\t\\r\\n]"
-
 
 def parse(body: Column) -> Column:
     """The body as a variant, or null when it is not valid JSON or repeats a key."""
@@ -21,8 +19,12 @@ def parse(body: Column) -> Column:
 
 
 def starts_as_object(body: Column) -> Column:
-    """True when the text opens a JSON object (cheaper than asking the variant)."""
-    return body.rlike(f"^{JSON_SPACE}*\\{{")
+    """True when the text opens a JSON object (cheaper than asking the variant).
+
+    Trimming and ``startswith`` work on the UTF-8 bytes; a regular expression
+    would first decode the whole record into a Java string.
+    """
+    return F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
 
 
 def field(value: Column, path: str) -> Column:

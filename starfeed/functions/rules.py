@@ -70,20 +70,19 @@ EPOCH_MILLIS_ABOVE = 2e10
 _EPOCH_LIMIT = 253402300800
 
 
-def _group(text: Column, index: int) -> Column:
-    return F.nullif(F.regexp_extract(text, TIMESTAMP_PATTERN, index), F.lit(""))
+ZONE_SUFFIX = "(?:Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def iso_text_to_timestamp(text: Column) -> Column:
     """Zoneless timestamp from ISO text; a zone suffix is dropped, keeping the wall clock.
-    Null when the text has another shape or names a day or time that does not exist."""
-    canonical = F.concat(
-        _group(text, 1), F.lit(" "),
-        F.coalesce(_group(text, 2), F.lit("00")), F.lit(":"),
-        F.coalesce(_group(text, 3), F.lit("00")), F.lit(":"),
-        F.coalesce(_group(text, 4), F.lit("00")), F.lit("."),
-        F.rpad(F.coalesce(_group(text, 5), F.lit("0")), 6, "0"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp_ntz"))
+    Null when the text has another shape or names a day or time that does not exist.
+
+    The shape is checked first; Spark's own cast then reads every accepted form
+    (date only, ``T`` or space, optional seconds and fraction) and rejects days
+    and times that do not exist.
+    """
+    wall_clock = F.regexp_replace(text, ZONE_SUFFIX, "")
+    return F.when(text.rlike(TIMESTAMP_PATTERN), wall_clock.try_cast("timestamp_ntz"))
 
 
 def epoch_to_timestamp(value: Column) -> Column:

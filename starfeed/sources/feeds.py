@@ -27,17 +27,29 @@ EXTRACT_COLUMNS = ("object_key", "element_pos", "feed_date", "source_platform",
                    "source_restaurant", "body")
 
 
+# Length of the key's tail "_YYYY-MM-DD.json".
+_TAIL = len("_2026-01-01.json")
+
+
 def key_parts(key: F.Column) -> dict[str, F.Column]:
-    """feed_date, source_platform and source_restaurant of a layout key, else nulls."""
-    first = F.regexp_extract(key, FEED_KEY_PATTERN, 1)
-    second = F.regexp_extract(key, FEED_KEY_PATTERN, 4)
-    day = F.to_date(F.nullif(first, F.lit("")).try_cast("date"))
-    is_feed = key.rlike(FEED_KEY_PATTERN) & (first == second) & day.isNotNull()
+    """feed_date, source_platform and source_restaurant of a layout key, else nulls.
+
+    One anchored match decides whether the key follows the layout; the parts are
+    then cut out by position, which is cheaper than a regular expression per part.
+    """
+    head = F.substring(key, 1, 10)
+    tail_date = F.substring(key, -(_TAIL - 1), 10)
+    day = head.try_cast("date")
+    is_feed = F.coalesce(key.rlike(FEED_KEY_PATTERN) & (head == tail_date) & day.isNotNull(),
+                         F.lit(False))
+    platform = F.split_part(key, F.lit("/"), F.lit(2))
+    start = F.lit(10 + 1 + 1) + F.length(platform) + F.lit(1)
+    restaurant = F.substring(key, start, F.length(key) - start - F.lit(_TAIL - 1))
     return {
-        "is_feed": F.coalesce(is_feed, F.lit(False)),
+        "is_feed": is_feed,
         "feed_date": F.when(is_feed, day),
-        "source_platform": F.when(is_feed, F.regexp_extract(key, FEED_KEY_PATTERN, 2)),
-        "source_restaurant": F.when(is_feed, F.regexp_extract(key, FEED_KEY_PATTERN, 3)),
+        "source_platform": F.when(is_feed, platform),
+        "source_restaurant": F.when(is_feed, restaurant),
     }
 
 

@@ -21,6 +21,7 @@ above is what keeps a rerun correct.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ from starfeed.session import ensure_checkpointing, scratch_path
 from starfeed.sources.tables import Star, conform_table
 
 
+# Rows per file when appending a counted set of new rows.
+ROWS_PER_FILE = 2_000_000
+
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
@@ -89,9 +93,15 @@ class Warehouse:
     def star(self) -> Star:
         return Star(**{spec.name: self.read(spec.name) for spec in S.STAR_TABLES})
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, row_count: int | None = None) -> None:
+        """Append rows; with a known ``row_count`` the number of files follows it."""
         spec = S.STAR_BY_NAME[table]
-        writer = conform_table(rows, spec).write.mode("append")
+        out = conform_table(rows, spec)
+        if row_count is not None:
+            out = out.coalesce(max(1, math.ceil(row_count / ROWS_PER_FILE)))
+        elif spec.partition_by:
+            out = out.hint("rebalance", *spec.partition_by)
+        writer = out.write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
@@ -113,10 +123,12 @@ class Warehouse:
             added = star_load.new_dimension_rows(batch, before)
             counts = {}
             for name in ("payments", "customers", "restaurants", "platforms"):
-                rows = added[name].checkpoint(eager=True)
+                # Payments, customers and platforms come from a checkpointed numbering;
+                # restaurants from the persisted batch, so counting and writing are cheap.
+                rows = added[name]
                 counts[name] = rows.count()
                 if counts[name]:
-                    self.append(name, rows)
+                    self.append(name, rows, counts[name])
 
             enlarged = self.star()
             lowest = K.lowest_keys(batch, enlarged).checkpoint(eager=True)
@@ -124,7 +136,7 @@ class Warehouse:
             fresh = K.apply_keys(fresh, lowest).checkpoint(eager=True)
             counts["reservations"] = fresh.count()
             if counts["reservations"]:
-                self.append("reservations", fresh)
+                self.append("reservations", fresh, counts["reservations"])
 
             self._rewrite_changed_keys(lowest)
             return {name: counts[name] for name in star_load.LOAD_ORDER}
@@ -140,11 +152,11 @@ class Warehouse:
         if not dates:
             return
         part = self.read("reservations").filter(F.col("load_date").isin(dates))
-        rewritten = K.apply_keys(part, lowest)
+        rewritten = K.apply_keys(part, lowest).hint("rebalance", "load_date")
         scratch = scratch_path(self.spark, "fact-rewrite")
         rewritten.write.mode("overwrite").partitionBy("load_date").parquet(scratch)
         replacement = self.spark.read.schema(table_schema(S.RESERVATIONS)).parquet(scratch)
-        (replacement.write.mode("overwrite")
+        (replacement.hint("rebalance", "load_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(self.path("reservations")))
 

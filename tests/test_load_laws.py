@@ -45,8 +45,8 @@ class _StoppingWarehouse(Warehouse):
         super().__init__(spark, root)
         self.after = after
 
-    def append(self, table, rows):
-        super().append(table, rows)
+    def append(self, table, rows, row_count=None):
+        super().append(table, rows, row_count)
         self.after -= 1
         if self.after == 0:
             raise _Stop(table)

@@ -86,8 +86,7 @@ def star_load_batch(spark: SparkSession, root: str, day: dt.date | None = None)
     """Load the loadable records of ``day`` (default: latest feed date); the facts after."""
     day = day or common.latest_feed_date(spark, root)
     ws = workspace(spark, root)
-    batch = common.batch(spark, root).filter(F.col("feed_date") == F.lit(day))
-    ws.warehouse.load(batch, day)
+    ws.warehouse.load(loadable_of(spark, root, day), day)
     return ws.warehouse.read("reservations")
 
 
@@ -119,6 +118,7 @@ def daily_load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loadable_of(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The loadable records of one feed date; only that date's keys are read."""
     accepted = validate.accepted(validate.annotate(
         feeds.extract_date(tables.feed_records(spark, root), day)))
     return conform.loadable(conform.conformed(accepted))

@@ -139,7 +139,7 @@ def amount_value(v):
     return None
 
 
-def judge(body: str) -> dict:
+def decide(body: str) -> dict:
     """Reasons and normalised values for one feed element."""
     rec = parse_object(body)
     if rec is None:

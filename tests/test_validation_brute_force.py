@@ -6,7 +6,7 @@ import pytest
 from starfeed.operators import validate
 from starfeed.sources import feeds, tables
 
-from contract_model import AMOUNTS, judge
+from contract_model import AMOUNTS, decide
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -19,7 +19,7 @@ def test_every_element_matches_the_model(spark, request, which):
     assert rows
     mismatches = []
     for row in rows:
-        want = judge(row["body"])
+        want = decide(row["body"])
         got = {"reasons": list(row["reasons"])}
         if want["reasons"] != got["reasons"]:
             mismatches.append((row["object_key"], row["element_pos"], want["reasons"],

@@ -118,3 +118,22 @@ FROM expected e
 LEFT JOIN counts c ON c.object_key = e.object_key
 LEFT JOIN feed_objects o ON o.object_key = e.object_key
 """
+
+FEED_LOOKUP_SQL = rf"""
+WITH d AS (SELECT max(CAST(substr(object_key, 1, 10) AS DATE)) AS day
+           FROM feed_objects WHERE {_LAYOUT}),
+feeds AS (
+  SELECT object_key, count(*) AS n,
+         regexp_extract(object_key, '^[^/]+/([^/]+)/', 1) AS platform,
+         regexp_extract(object_key, '^[^/]+/[^/]+/(.*)_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\.json$', 1)
+           AS restaurant
+  FROM feed_records, d
+  WHERE {_LAYOUT} AND CAST(substr(object_key, 1, 10) AS DATE) = d.day
+  GROUP BY object_key),
+busiest AS (SELECT platform, restaurant FROM feeds
+            ORDER BY n DESC, platform, restaurant LIMIT 1)
+SELECT r.object_key, r.element_pos, r.body
+FROM feed_records r, busiest b, d
+WHERE r.object_key = strftime(d.day, '%Y-%m-%d') || '/' || b.platform || '/'
+                     || lower(b.restaurant) || '_' || strftime(d.day, '%Y-%m-%d') || '.json'
+"""

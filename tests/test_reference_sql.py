@@ -14,6 +14,7 @@ TABLES = ("feed_objects", "feed_records", "feed_subscriptions", "loaded_platform
 CASES = [
     (lake.feed_extract, lake.FEED_EXTRACT_SQL),
     (lake.feed_manifest, lake.FEED_MANIFEST_SQL),
+    (lake.feed_lookup, lake.FEED_LOOKUP_SQL),
     (lake.late_feed_report, lake.LATE_FEED_REPORT_SQL),
     (lake.feed_status_report, lake.FEED_STATUS_REPORT_SQL),
     (star.check_primary_key, star.CHECK_PRIMARY_KEY_SQL),

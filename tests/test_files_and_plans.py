@@ -59,3 +59,11 @@ def test_load_has_no_nested_loop_or_cartesian_join(spark, sf0001):
         plan = _plan(df)
         assert "BroadcastNestedLoopJoin" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_star_view_reads_only_needed_dimension_columns(spark, sf0001):
+    from starfeed.operators import reports
+    from starfeed.sources.tables import loaded_star
+    plan = _plan(reports.star_view(loaded_star(spark, sf0001)))
+    scans = [line for line in plan.splitlines() if "loaded_customers" in line]
+    assert scans and all("customer_phone" not in line for line in scans)

@@ -67,3 +67,12 @@ def test_star_view_reads_only_needed_dimension_columns(spark, sf0001):
     plan = _plan(reports.star_view(loaded_star(spark, sf0001)))
     scans = [line for line in plan.splitlines() if "loaded_customers" in line]
     assert scans and all("customer_phone" not in line for line in scans)
+
+
+def test_manifest_filter_reaches_the_scan(spark, sf0001):
+    import datetime as dt
+    plan = _plan(feeds.manifest(tables.feed_objects(spark, sf0001), dt.date(2026, 3, 10)))
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert scan and "GreaterThanOrEqual(last_modified" in scan[0]
+    assert "LessThan(last_modi" in scan[0]
+    assert "body" not in scan[0].split("ReadSchema")[-1]

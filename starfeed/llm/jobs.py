@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfeed.llm import packing, token_files
+from starfeed.llm import decontamination, packing, token_files
 from starfeed.llm.common import read_table
 from starfeed.session import scratch_path
 
@@ -36,3 +36,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 ids."""
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_path(), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and how much of them."""
+    found = decontamination.find_passages(read_table(spark, folder, "documents"),
+                                          read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfeed.llm import decontamination, packing, token_files
+from starfeed.llm import decontamination, packing, simhash, token_files
 from starfeed.llm.common import read_table
 from starfeed.session import scratch_path
 
@@ -47,3 +47,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

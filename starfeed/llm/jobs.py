@@ -11,7 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfeed.llm import decontamination, packing, simhash, token_files
+from starfeed.llm import (
+    decontamination,
+    language,
+    packing,
+    simhash,
+    token_files,
+    toxicity,
+)
 from starfeed.llm.common import read_table
 from starfeed.session import scratch_path
 
@@ -53,3 +60,24 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language.identify(docs, ~held_out & F.col("doc_id").isNotNull(), ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity.score(F.col("text"), model, spark).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score",
+                         (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                         "found.spans")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starfeed.llm import (
     decontamination,
     language,
+    neighbours,
     packing,
     simhash,
     token_files,
@@ -81,3 +82,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "found.score",
                          (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                          "found.spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.llm import (
@@ -16,6 +16,7 @@ from starfeed.llm import (
     language,
     neighbours,
     packing,
+    personal_data,
     simhash,
     token_files,
     toxicity,
@@ -87,3 +88,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, by kind."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"), ["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("known", "found"))).alias("spans"))

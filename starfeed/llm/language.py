@@ -220,3 +220,13 @@ def identify(docs: DataFrame, learn: Column, keep: list[str] | None = None) -> D
     new = ("lang_pred", "score", "rejected")
     return judged.select(*(F.col(c).alias(name) for name, c in names.items() if name not in new),
                          *new)
+
+
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, as they came; all labelled ones are learned from."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    plain = docs.toDF(*names)
+    text, lang = (F.col(names[docs.columns.index(name)]) for name in ("text", "lang"))
+    plain = plain.withColumns({"text": text, "lang": lang})
+    return identify(plain, lang.isNotNull(), names).where(~F.col("rejected")).select(
+        *names).toDF(*docs.columns)

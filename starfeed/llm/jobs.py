@@ -17,6 +17,7 @@ from starfeed.llm import (
     neighbours,
     packing,
     personal_data,
+    repeated_bytes,
     simhash,
     token_files,
     toxicity,
@@ -104,3 +105,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("known", "found"))).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that occurred earlier."""
+    found = repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

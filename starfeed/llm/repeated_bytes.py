@@ -145,7 +145,9 @@ def _blocks_of(docs: list[dict]) -> Iterator[pa.RecordBatch]:
         begin = np.flatnonzero(again & ~np.concatenate(([False], again[:-1])))
         end = np.flatnonzero(again & ~np.concatenate((again[1:], [False])))
         done.append((np.full(len(begin), number), begin, end - begin + 1))
-    order, first = first_of_each(content, ids[doc], starts)
+    order, first = first_of_each(content, doc, starts)  # what comes back within a document is done
+    key, content, doc, starts, stops = (c[order[first]] for c in (key, content, doc, starts, stops))
+    order, first = first_of_each(content, ids[doc])
     smallest = ids[doc[order[first]]][np.cumsum(first) - 1]
     is_later = ids[doc[order]] > smallest
     sent, later = order[~is_later], order[is_later]
@@ -197,10 +199,11 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.array(d["places"], np.int64)
             begin, size = places >> 31, places & (2**31 - 1)
             starts = np.unique(np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum()))
-            found.append((hashes.of(starts, starts + LENGTH).view(np.int64),
-                          np.full(len(starts), d["doc"]), np.full(len(starts), d["text_key"]), starts))
+            content, first = np.unique(hashes.of(starts, starts + LENGTH), return_index=True)
+            found.append((content.view(np.int64), np.full(len(first), d["doc"]),
+                          np.full(len(first), d["text_key"]), starts[first]))
         content, doc, key, starts = map(np.concatenate, zip(*found, strict=True))
-        order, first = first_of_each(content, doc, starts)
+        order, first = first_of_each(content, doc)
         smallest = doc[order[first]][np.cumsum(first) - 1]
         done = doc[order] > smallest
         yield rows_of([np.where(done, DONE, 0), np.where(done, starts[order], content[order]),

@@ -7,7 +7,8 @@ short grams inside each string the one with the least hash is its anchor, and eq
 anchors. Strings that follow one another with the same anchor form a block, and
 
 1. blocks are sorted by anchor and content; whatever repeats as a whole is settled there,
-2. of blocks that share an anchor but differ, every single string is sorted by its own hash,
+2. of blocks that share an anchor and what stands on one side of it, but differ as a whole, every
+   single string is sorted by its own hash,
 3. the repeats found are cut out of the texts.
 
 A task sends only the first of equal blocks or strings, so a passage that very many documents share
@@ -28,13 +29,15 @@ from starfeed.llm.common import stored
 LENGTH = 100
 GRAM = 24
 SPAN = LENGTH - GRAM + 1
+#: Equal strings agree on so many bytes before their anchor, or on so many after it.
+BESIDE = (LENGTH - GRAM) // 2
 #: Bytes of text hashed at once; positions must fit the low bits of an anchor's rank.
 CHUNK = 8_000_000
 PLACE_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x5851F42D4C957F2D)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-FIELDS = "anchor long, content long, doc long, text_key int, place long"
+FIELDS = "anchor long, content long, doc long, text_key int, place long, beside long"
 DONE = -1  # in place of an anchor: the stretch is known to repeat
 
 
@@ -134,6 +137,12 @@ def _blocks_of(docs: list[dict]) -> Iterator[pa.RecordBatch]:
     content = (hashes.of(starts, stops + LENGTH) * BASE + (anchor[starts] - starts).astype(np.uint64)
                * MIX + (stops - starts).astype(np.uint64)).view(np.int64)
     key[key == DONE] = 0
+    at, low, high = anchor[starts], edges[doc], edges[doc + 1]
+    left = hashes.of(np.maximum(at - BESIDE, 0), at) | np.uint64(1)
+    right = hashes.of(at + GRAM, np.minimum(at + GRAM + BESIDE, len(data))) | np.uint64(1)
+    left[at - BESIDE < low] = 0
+    right[at + GRAM + BESIDE > high] = 0
+    beside = (left << np.uint64(32) | right & np.uint64(2**32 - 1)).view(np.int64)
 
     done = []
     order, first = first_of_each(doc, key, starts)
@@ -146,7 +155,8 @@ def _blocks_of(docs: list[dict]) -> Iterator[pa.RecordBatch]:
         end = np.flatnonzero(again & ~np.concatenate((again[1:], [False])))
         done.append((np.full(len(begin), number), begin, end - begin + 1))
     order, first = first_of_each(content, doc, starts)  # what comes back within a document is done
-    key, content, doc, starts, stops = (c[order[first]] for c in (key, content, doc, starts, stops))
+    key, content, doc, starts, stops, beside = (
+        column[order[first]] for column in (key, content, doc, starts, stops, beside))
     order, first = first_of_each(content, ids[doc])
     smallest = ids[doc[order[first]]][np.cumsum(first) - 1]
     is_later = ids[doc[order]] > smallest
@@ -154,10 +164,11 @@ def _blocks_of(docs: list[dict]) -> Iterator[pa.RecordBatch]:
     done.append((doc[later], starts[later] - edges[doc[later]], stops[later] - starts[later] + 1))
     number, begin, size = map(np.concatenate, zip(*done, strict=True))
     yield rows_of([key[sent], content[sent], ids[doc[sent]], keys[doc[sent]],
-                   pack_place(starts[sent] - edges[doc[sent]], stops[sent] - starts[sent] + 1)], FIELDS)
+                   pack_place(starts[sent] - edges[doc[sent]], stops[sent] - starts[sent] + 1),
+                   beside[sent]], FIELDS)
     # Settled stretches travel along under spread keys.
     yield rows_of([np.full(len(number), DONE), np.arange(len(number)), ids[number], keys[number],
-                   pack_place(begin, size)], FIELDS)
+                   pack_place(begin, size), np.zeros(len(number))], FIELDS)
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -176,18 +187,23 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _settle_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks sorted by anchor, content and document: repeats are ``DONE``; others whose anchor has
-    several contents keep it, so that their strings are looked at one by one."""
-    for anchor, content, doc, text_key, place in grouped(batches):
-        new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
-        new = new_anchor | np.concatenate(([True], content[1:] != content[:-1]))
+    """Blocks sorted by anchor, content and document: repeats are ``DONE``. Of the others, those stay
+    that may share strings with a different block; they are looked at string by string."""
+    for anchor, content, doc, text_key, place, beside in grouped(batches):
+        new = np.ones(len(anchor), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
         smallest = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-        kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))
-        several = kinds[np.cumsum(new_anchor) - 1] > 1
         done = (anchor == DONE) | (doc > smallest)
-        keep = done | several
+        keep = done.copy()
+        for side in (beside >> 32, beside & (2**32 - 1)):
+            open_ = np.flatnonzero(~done & (side != 0))
+            order, first = first_of_each(side[open_], anchor[open_], content[open_])
+            if len(order):
+                order, begin = open_[order], np.flatnonzero(first)
+                least, most = (f.reduceat(content[order], begin) for f in (np.minimum, np.maximum))
+                keep[order[(least != most)[np.cumsum(first) - 1]]] = True
         yield rows_of([np.where(done, DONE, anchor)[keep], content[keep], doc[keep], text_key[keep],
-                       place[keep]], FIELDS)
+                       place[keep], beside[keep]], FIELDS)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,17 +223,18 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smallest = doc[order[first]][np.cumsum(first) - 1]
         done = doc[order] > smallest
         yield rows_of([np.where(done, DONE, 0), np.where(done, starts[order], content[order]),
-                       doc[order], key[order], pack_place(starts[order], np.ones(len(order)))], FIELDS)
+                       doc[order], key[order], pack_place(starts[order], np.ones(len(order))),
+                       np.zeros(len(order))], FIELDS)
 
 
 def _settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for content, anchor, doc, text_key, place in grouped(batches):
+    for content, anchor, doc, text_key, place, beside in grouped(batches):
         open_ = anchor != DONE
         new = np.concatenate(([True], content[1:] != content[:-1]))
         least = np.minimum.reduceat(np.where(open_, doc, 2**63 - 1), np.flatnonzero(new))
         done = ~open_ | (doc > least[np.cumsum(new) - 1])
         yield rows_of([np.full(done.sum(), DONE), content[done], doc[done], text_key[done],
-                       place[done]], FIELDS)
+                       place[done], beside[done]], FIELDS)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -228,7 +245,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     blocks = stored(blocks.mapInArrow(_settle_blocks, FIELDS), "repeated-blocks")
     asked = blocks.where(F.col("anchor") != DONE).groupBy("doc", "text_key").agg(places)
     strings = docs.join(asked, ["doc", "text_key"]).mapInArrow(_strings, FIELDS)
-    strings = strings.select("content", "anchor", "doc", "text_key", "place").repartition(
+    strings = strings.select("content", "anchor", "doc", "text_key", "place", "beside").repartition(
         "content").sortWithinPartitions("content", "doc").mapInArrow(_settle_strings, FIELDS)
     done = blocks.where(F.col("anchor") == DONE).union(strings)
     return done.groupBy("doc", "text_key").agg(places)
@@ -244,7 +261,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**63))).cast("long").alias("doc"),
                        F.hash("text").alias("text_key"), text.alias("text"))
-    repeats = find_repeats(rows.select("doc", "text_key", "text"))
+    repeats = find_repeats(rows)  # with all columns, so that texts are shuffled once for both joins
     return rows.join(repeats, ["doc", "text_key"], "left").select(
         "doc_id", "text", "places").mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

@@ -17,7 +17,7 @@ import numpy as np
 import regex
 
 #: Entries the cache may hold before it starts anew; a bound on memory, not on results.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 500_000
 WORDS_PER_CALL = 50
 #: White space to ``str.split`` but not to the tokenizers' patterns.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"

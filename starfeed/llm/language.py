@@ -27,8 +27,9 @@ CHAR_BITS = 15
 MODEL_ENTRIES = 16_000_000
 #: Probability of a character before anything is known.
 FLOOR = 1e-4
-#: Words a task remembers before it starts anew.
-WORDS_HELD = 500_000
+#: Words a task remembers before it starts anew, and texts it splits at once.
+WORDS_HELD = 200_000
+TEXTS_AT_ONCE = 200
 #: A document is rejected beyond REJECT_FACTOR times the excess that this share stays within.
 CALIBRATED_SHARE = 0.999
 REJECT_FACTOR = 2.0
@@ -83,29 +84,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def part(lang: int | Column, order: int | Column, kind: int) -> int | Column:
+    return (lang * (ORDER + 1) + order) * 2 + kind
+
+
 class LanguageModels:
-    """``arrays[language][order][kind]``: sorted hashes and their values; kind 0 has discounted
-    probabilities of grams, kind 1 the weight that a context leaves to the next shorter one."""
+    """``arrays`` has, for each language, order and kind (see ``part``), sorted hashes and their
+    values; kind 0 has discounted probabilities of grams, kind 1 the weight that a context leaves to
+    the next shorter one."""
 
-    def __init__(self, languages: list[str], slots: int, table: pd.DataFrame):
+    def __init__(self, languages: list[str], slots: int, table: pa.Table):
         self.languages, self.slots = languages, slots
         self.arrays = {}
-        for key, rows in table.sort_values("slot").groupby(["lang", "order", "kind"]):
-            self.arrays[key] = rows["slot"].to_numpy(np.int32), rows["value"].to_numpy(np.float32)
+        part, slot, value = (table[name].to_numpy() for name in ("part", "slot", "value"))
+        order = np.lexsort((slot, part))
+        parts, starts = np.unique(part[order], return_index=True)
+        for key, rows in zip(parts.tolist(), np.split(order, starts[1:]), strict=bool(len(parts))):
+            self.arrays[key] = slot[rows], value[rows]
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Natural logarithms for each gram's last character, a column for each language."""
         found = np.empty((len(grams), len(self.languages)), np.float32)
-        for column, lang in enumerate(self.languages):
+        for lang in range(len(self.languages)):
             chance = np.full(len(grams), FLOOR)
             for order in range(1, ORDER + 1):
                 gram = grams & ((1 << CHAR_BITS * order) - 1)
-                left = self._look_up((lang, order, 1), gram >> CHAR_BITS, 1.0)
-                chance = self._look_up((lang, order, 0), gram, 0.0) + left * chance
-            found[:, column] = np.log(chance)
+                left = self._look_up(part(lang, order, 1), gram >> CHAR_BITS, 1.0)
+                chance = self._look_up(part(lang, order, 0), gram, 0.0) + left * chance
+            found[:, lang] = np.log(chance)
         return found
 
-    def _look_up(self, key: tuple, codes: np.ndarray, missing: float) -> np.ndarray:
+    def _look_up(self, key: int, codes: np.ndarray, missing: float) -> np.ndarray:
         if key not in self.arrays:
             return np.full(len(codes), missing)
         slots, values = self.arrays[key]
@@ -135,15 +144,25 @@ def train(labelled: DataFrame) -> LanguageModels:
     contexts = grams.groupBy("lang", "order", "context").agg(
         F.sum("n").alias("total"), F.count("*").alias("kinds"))
     slots = MODEL_ENTRIES // (2 * ORDER * max(1, len(languages))) | 1
+    number = (F.array_position(F.lit(languages or [""]), F.col("lang")) - 1).cast("int")
     chances = grams.join(contexts, ["lang", "order", "context"]).select(
-        "lang", "order", F.lit(0).alias("kind"), (F.col("gram") % slots).cast("int").alias("slot"),
+        part(number, F.col("order"), 0).alias("part"), (F.col("gram") % slots).cast("int").alias("slot"),
         ((F.col("n") - DISCOUNT) / F.col("total")).alias("value"))
     left = contexts.select(
-        "lang", "order", F.lit(1).alias("kind"), (F.col("context") % slots).cast("int").alias("slot"),
+        part(number, F.col("order"), 1).alias("part"), (F.col("context") % slots).cast("int").alias("slot"),
         (DISCOUNT * F.col("kinds") / F.col("total")).alias("value"))
-    table = chances.union(left).groupBy("lang", "order", "kind", "slot").agg(
+    table = chances.union(left).groupBy("part", "slot").agg(
         F.max("value").cast("float").alias("value"))
-    return LanguageModels(languages, slots, table.toPandas())
+    return LanguageModels(languages, slots, table.toArrow())
+
+
+def word_sums(words: list[str], models: LanguageModels) -> np.ndarray:
+    """For each word: its log probability in every language, and its number of characters."""
+    grams, word = grams_of(words)
+    kinds, which = np.unique(grams, return_inverse=True)
+    each = models.log_probability(kinds)[which]
+    columns = [np.bincount(word, column, len(words)) for column in each.T]
+    return np.stack([*columns, np.bincount(word, minlength=len(words))], axis=1).astype(np.float32)
 
 
 SCORES = "lang_pred string, score double, entropy double, n_chars long"
@@ -160,21 +179,18 @@ def scores(text: Column, models: LanguageModels, spark) -> Column:
         known: dict[str, int] = {}
         sums = np.zeros((0, len(models.languages) + 1), np.float32)
         for texts in batches:
-            split = [(text or "").lower().split() for text in texts]
-            if len(known) > WORDS_HELD:
-                known, sums = {}, sums[:0]
-            new = list({word for words in split for word in words if word not in known})
-            if new:
-                grams, word = grams_of(new)
-                kinds, which = np.unique(grams, return_inverse=True)
-                each = models.log_probability(kinds)[which]
-                more = [np.bincount(word, column, len(new)) for column in each.T]
-                more.append(np.bincount(word, minlength=len(new)))
-                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                sums = np.concatenate([sums, np.stack(more, axis=1).astype(np.float32)])
-            total = np.array([sums[[known[word] for word in words]].sum(axis=0, dtype=np.float64)
-                              if words else np.zeros(sums.shape[1]) for words in split])
-            yield _decide(total.reshape(len(split), -1), models.languages)
+            totals = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                split = [(text or "").lower().split() for text in texts[at:at + TEXTS_AT_ONCE]]
+                if len(known) > WORDS_HELD:
+                    known, sums = {}, sums[:0]
+                new = list({word for words in split for word in words if word not in known})
+                if new:
+                    known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                    sums = np.concatenate([sums, word_sums(new, models)])
+                totals += [sums[[known[word] for word in words]].sum(axis=0, dtype=np.float64)
+                           for words in split]
+            yield _decide(np.array(totals).reshape(len(texts), -1), models.languages)
 
     return of(text)
 

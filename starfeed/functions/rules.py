@@ -25,7 +25,7 @@ _HEX = "[0-9a-fA-F]"
 _UUID_BODY = (f"(?:{_HEX}{{32}}|{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-"
               f"{_HEX}{{4}}-{_HEX}{{12}})")
 # Bare or hyphenated 32 hex digits, optionally in braces or after urn:uuid: (not both).
-UUID_PATTERN = f"^(?:{_UUID_BODY}|\\{{{_UUID_BODY}\\}}|urn:uuid:{_UUID_BODY})$"
+UUID_PATTERN = f"^(?:{_UUID_BODY}|\\{{{_UUID_BODY}\\}}|urn:uuid:{_UUID_BODY})\\z"
 
 
 def canonical_uuid(text: Column) -> Column:
@@ -42,7 +42,7 @@ def canonical_uuid(text: Column) -> Column:
 # Characters allowed in an unquoted local part (RFC 5322 atext).
 _ATOM = "[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+"
 _LABEL = "[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
-EMAIL_PATTERN = f"^{_ATOM}(?:\\.{_ATOM})*@{_LABEL}(?:\\.{_LABEL})+$"
+EMAIL_PATTERN = f"^{_ATOM}(?:\\.{_ATOM})*@{_LABEL}(?:\\.{_LABEL})+\\z"
 
 
 def normalised_email(text: Column) -> Column:
@@ -62,8 +62,8 @@ def normalised_email(text: Column) -> Column:
 TIMESTAMP_PATTERN = (
     "^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     "(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{1,6}))?)?"
-    "(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$")
-EPOCH_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?$"
+    "(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\\z")
+EPOCH_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?\\z"
 # Epoch values above this magnitude are milliseconds rather than seconds.
 EPOCH_MILLIS_ABOVE = 2e10
 # Seconds between 1970-01-01 and 10000-01-01; later instants are not readable.
@@ -107,10 +107,9 @@ def timestamp_value(text: Column, epoch: Column) -> Column:
 
 # --- Decimal amounts --------------------------------------------------------
 
-DECIMAL_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
-_NUMBER_PARTS = "^([+-]?)([0-9]*)(?:\\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-# Beyond this many places, a value keeps exponent notation instead of being spelled out.
-PLAIN_DIGITS_LIMIT = 1000
+# An exponent of more than six digits names a value too long to write out; it is not accepted.
+DECIMAL_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,6})?\\z"
+_NUMBER_PARTS = "^([+-]?)([0-9]*)(?:\\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\\z"
 
 
 def decimal_numeral(text: Column, kind: Column, rendered: Column) -> Column:
@@ -160,9 +159,6 @@ def with_plain_decimals(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         n = F.length(sig)
         body = (
             F.when(n == 0, F.lit("0"))
-            .when(F.abs(point) > F.lit(PLAIN_DIGITS_LIMIT),
-                  F.concat(F.substring(sig, 1, 1), F.lit("."), F.substr(sig, F.lit(2)),
-                           F.lit("E"), (point - 1).cast("string")))
             .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
             .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n)))
             .otherwise(F.concat(F.substring(sig, F.lit(1), point), F.lit("."),
@@ -178,7 +174,7 @@ def with_plain_decimals(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 # --- Whole numbers ----------------------------------------------------------
 
-INTEGER_TEXT_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = "^[+-]?[0-9]+\\z"
 
 
 def whole_number(text: Column, kind: Column, number: Column, flag: Column) -> Column:

@@ -6,6 +6,8 @@ far, with each new fact stamped with its feed date.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from starfeed.jobs import common
 from starfeed.operators import audit, conform, dimensions as D, keymaps as K, reports, validate
 from starfeed.functions.frames import materialize
 from starfeed.plans import star_load
+from starfeed.plans.warehouse import Warehouse
+from starfeed.session import scratch_path
 
 
 def distinct_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -24,20 +28,34 @@ def distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return D.distinct_customers(common.batch(spark, root))
 
 
+def _insert(spark: SparkSession, root: str, table: str,
+            new_rows: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Append a dimension's new rows to a working copy of its loaded table, and return them.
+
+    The data folder itself is only read.
+    """
+    loaded = getattr(common.loaded(spark, root), table)
+    rows = materialize(new_rows(common.batch(spark, root), loaded))
+    copy = Warehouse(spark, scratch_path(spark, "insert"))
+    copy.append(table, loaded)
+    copy.append(table, rows)
+    return rows
+
+
 def seed_restaurants(spark: SparkSession, root: str) -> DataFrame:
-    return D.new_restaurants(common.batch(spark, root), common.loaded(spark, root).restaurants)
+    return _insert(spark, root, "restaurants", D.new_restaurants)
 
 
 def seed_platforms(spark: SparkSession, root: str) -> DataFrame:
-    return D.new_platforms(common.batch(spark, root), common.loaded(spark, root).platforms)
+    return _insert(spark, root, "platforms", D.new_platforms)
 
 
 def insert_new_payments(spark: SparkSession, root: str) -> DataFrame:
-    return D.new_payments(common.batch(spark, root), common.loaded(spark, root).payments)
+    return _insert(spark, root, "payments", D.new_payments)
 
 
 def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    return D.new_customers(common.batch(spark, root), common.loaded(spark, root).customers)
+    return _insert(spark, root, "customers", D.new_customers)
 
 
 def insert_new_reservations(spark: SparkSession, root: str) -> DataFrame:

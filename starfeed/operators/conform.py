@@ -39,7 +39,7 @@ TRIMMED_FIELDS = {
 # Leading and trailing white space that trimming removes; other white space stays.
 TRIM_CHARACTERS = " \t\r\n"
 NULL_TOKENS = ("", "NULL")
-INT_TEXT_PATTERN = "^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = "^[+-]?[0-9]+\\z"
 
 # Column limits, in the order violations are listed: (column, maximum length or None).
 COLUMN_LIMITS = (

@@ -87,9 +87,6 @@ def _unloaded(candidates: DataFrame, table: DataFrame, keys: tuple[str, ...]) ->
 
 
 def _numbered(rows: DataFrame, spec: DimensionSpec, table: DataFrame) -> DataFrame:
-    if rows.isEmpty():
-        # Nothing new: skip the sampling, checkpoint and max-id jobs of the numbering.
-        return rows.select(F.lit(None).cast("bigint").alias(spec.id_column), *spec.columns)
     start = next_id_after(table, spec.id_column)
     numbered = assign_dense_ids(rows, spec.ordered(), spec.id_column, start)
     return numbered.select(spec.id_column, *spec.columns)

@@ -21,7 +21,7 @@ above is what keeps a rerun correct.
 from __future__ import annotations
 
 import datetime as dt
-import math
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,7 @@ from starfeed.plans import star_load
 from starfeed.session import ensure_checkpointing, scratch_path
 from starfeed.sources.tables import Star, conform_table
 
-
-# Rows per file when appending a counted set of new rows.
-ROWS_PER_FILE = 2_000_000
+log = logging.getLogger(__name__)
 
 _TYPES = {
     "bigint": T.LongType(),
@@ -93,14 +91,10 @@ class Warehouse:
     def star(self) -> Star:
         return Star(**{spec.name: self.read(spec.name) for spec in S.STAR_TABLES})
 
-    def append(self, table: str, rows: DataFrame, row_count: int | None = None) -> None:
-        """Append rows; with a known ``row_count`` the number of files follows it."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append rows in files of the size that adaptive execution aims for."""
         spec = S.STAR_BY_NAME[table]
-        out = conform_table(rows, spec)
-        if row_count is not None:
-            out = out.coalesce(max(1, math.ceil(row_count / ROWS_PER_FILE)))
-        elif spec.partition_by:
-            out = out.hint("rebalance", *spec.partition_by)
+        out = conform_table(rows, spec).hint("rebalance", *(spec.partition_by or ()))
         writer = out.write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
@@ -128,7 +122,7 @@ class Warehouse:
                 rows = added[name]
                 counts[name] = rows.count()
                 if counts[name]:
-                    self.append(name, rows, counts[name])
+                    self.append(name, rows)
 
             enlarged = self.star()
             lowest = K.lowest_keys(batch, enlarged).checkpoint(eager=True)
@@ -136,9 +130,10 @@ class Warehouse:
             fresh = K.apply_keys(fresh, lowest).checkpoint(eager=True)
             counts["reservations"] = fresh.count()
             if counts["reservations"]:
-                self.append("reservations", fresh, counts["reservations"])
+                self.append("reservations", fresh)
 
             self._rewrite_changed_keys(lowest)
+            log.info("rows added: %s", counts)
             return {name: counts[name] for name in star_load.LOAD_ORDER}
         finally:
             batch.unpersist()

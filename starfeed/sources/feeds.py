@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # D/PLATFORM/RESTAURANT_D.json: both dates equal, no slash in the platform, and the
 # restaurant running from the second slash to the last underscore.
-FEED_KEY_PATTERN = "^([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json$"
+FEED_KEY_PATTERN = "^([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.json\\z"
 
 EXTRACT_COLUMNS = ("object_key", "element_pos", "feed_date", "source_platform",
                    "source_restaurant", "body")

@@ -35,13 +35,15 @@ from starfeed.sources.files import split_files
 from starfeed.sources.stage import JSON_WRITE_OPTIONS, QUARANTINE_SCHEMA
 
 FEED_FILE_GLOB = "*/*/*.json"
+# A late upload may carry any modification time; no file is ever too old to be read.
+ANY_FILE_AGE = "36500d"
 
 
 def feed_file_stream(spark: SparkSession, lake_root: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed elements of files under ``lake_root`` as they arrive, keyed relative to it."""
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("latestFirst", False))
+              .option("latestFirst", False).option("maxFileAge", ANY_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (reader.load(f"{lake_root.rstrip('/')}/{FEED_FILE_GLOB}")

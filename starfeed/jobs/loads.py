@@ -74,7 +74,7 @@ def create_star_tables(spark: SparkSession, root: str) -> DataFrame:
     ws.warehouse.create_missing()
     rows = []
     for spec in S.STAR_TABLES:
-        actual = {f.name: f.dataType.simpleString() for f in ws.warehouse.read(spec.name).schema}
+        actual = ws.warehouse.stored_types(spec.name)
         for position, column in enumerate(spec.columns, start=1):
             rows.append((spec.name, position, column.name, actual[column.name], column.not_null))
     return spark.createDataFrame(

@@ -1,15 +1,36 @@
-"""Jobs that validate and conform feed records."""
+"""Jobs that validate and conform feed records.
+
+Those that set records aside or stage them write to a fresh folder under the session's shared
+checkpoint folder; the data folder itself is only read.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starfeed.jobs import common
+from starfeed.functions.frames import materialize
+from starfeed.jobs import common, loads
 from starfeed.operators import conform, validate
+from starfeed.plans import daily
+from starfeed.sources import stage
+
+log = logging.getLogger(__name__)
 
 
 def validate_feed(spark: SparkSession, root: str) -> DataFrame:
-    return validate.decisions(common.annotated(spark, root))
+    """Stage the valid records and quarantine the others, by date; the decision on each element."""
+    ws = loads.workspace(spark, root, seed=False)
+    annotated = materialize(common.annotated(spark, root))
+    stage.write_stage_dates(
+        validate.accepted(annotated).withColumn("load_date", F.col("feed_date")), ws.stage_root)
+    stage.write_quarantine_dates(validate.quarantined(annotated), ws.quarantine_root)
+    decisions = validate.decisions(annotated)
+    for row in decisions.groupBy("valid").count().collect():
+        log.info("%d records %s", row["count"], "valid" if row["valid"] else "rejected")
+    return decisions
 
 
 def validate_accept(spark: SparkSession, root: str) -> DataFrame:
@@ -17,7 +38,12 @@ def validate_accept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return validate.quarantined(common.annotated(spark, root))
+    """Write the rejected elements to a quarantine by feed date, and read it back."""
+    ws = loads.workspace(spark, root, seed=False)
+    stage.write_quarantine_dates(validate.quarantined(common.annotated(spark, root)),
+                                 ws.quarantine_root)
+    return stage.read_quarantine(spark, ws.quarantine_root).select(
+        *validate.ORIGIN_COLUMNS, "body", "reasons")
 
 
 def validation_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +95,14 @@ def cast_money(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_column_limits(spark: SparkSession, root: str) -> DataFrame:
-    return conform.column_limits(common.conformed(spark, root))
+    """Check valid records against the columns; those that do not fit join the quarantine."""
+    ws = loads.workspace(spark, root, seed=False)
+    annotated = materialize(common.annotated(spark, root))
+    conformed = materialize(conform.conformed(validate.accepted(annotated, keep=("body",)),
+                                              keep=("body",)))
+    stage.write_quarantine_dates(validate.quarantined(annotated).unionByName(
+        daily.limit_rejects_for_quarantine(conformed)), ws.quarantine_root)
+    return conform.column_limits(conformed)
 
 
 def loadable_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -59,8 +59,7 @@ def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_new_reservations(spark: SparkSession, root: str) -> DataFrame:
-    return star_load.new_facts(common.batch(spark, root),
-                               common.loaded(spark, root).reservations)
+    return _insert(spark, root, "reservations", star_load.new_facts)
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -90,37 +89,46 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
     return _loaded_once(spark, root).counts()
 
 
-def _enlarged(spark: SparkSession, root: str):
+def _enlarged(spark: SparkSession, root: str, *dimensions: str):
+    """The batch, the star as loaded, and the star with the batch's rows in the named dimensions."""
     batch = materialize(common.batch(spark, root))
     star = common.loaded(spark, root)
-    added = star_load.new_dimension_rows(batch, star)
+    added = star_load.new_dimension_rows(batch, star, dimensions)
     return batch, star, star_load.enlarge(star, added)
 
 
 def payment_key_map(spark: SparkSession, root: str) -> DataFrame:
-    batch, _, enlarged = _enlarged(spark, root)
+    batch, _, enlarged = _enlarged(spark, root, "payments")
     return K.payment_key_map(batch, enlarged.payments)
 
 
 def customer_key_map(spark: SparkSession, root: str) -> DataFrame:
-    batch, _, enlarged = _enlarged(spark, root)
+    batch, _, enlarged = _enlarged(spark, root, "customers")
     return K.customer_key_map(batch, enlarged.customers)
 
 
 def restaurant_key_map(spark: SparkSession, root: str) -> DataFrame:
-    batch, _, enlarged = _enlarged(spark, root)
+    batch, _, enlarged = _enlarged(spark, root, "restaurants")
     return K.restaurant_key_map(batch, enlarged.restaurants)
 
 
 def platform_key_map(spark: SparkSession, root: str) -> DataFrame:
-    batch, _, enlarged = _enlarged(spark, root)
+    batch, _, enlarged = _enlarged(spark, root, "platforms")
     return K.platform_key_map(batch, enlarged.platforms)
 
 
+#: The dimension that each key of a fact points to.
+KEY_TABLES = {column: table for column, table, _ in audit.FOREIGN_KEYS}
+
+
 def _backfilled(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
-    batch, star, enlarged = _enlarged(spark, root)
-    facts = star.reservations.unionByName(star_load.new_facts(batch, star.reservations))
-    return K.backfill(facts, batch, enlarged, columns)
+    """Set ``columns`` on the facts of a working copy that holds the batch's new facts; all facts after."""
+    batch, star, enlarged = _enlarged(spark, root, *(KEY_TABLES[column] for column in columns))
+    copy = Warehouse(spark, scratch_path(spark, "backfill"))
+    copy.append("reservations", star.reservations.unionByName(
+        star_load.new_facts(batch, star.reservations)))
+    copy.update_keys(materialize(K.lowest_keys(batch, enlarged, columns)), columns)
+    return copy.read("reservations")
 
 
 def backfill_payment_key(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +160,7 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_match_ambiguity(spark: SparkSession, root: str) -> DataFrame:
-    batch, _, enlarged = _enlarged(spark, root)
+    batch, _, enlarged = _enlarged(spark, root, "payments")
     return reports.payment_match_ambiguity(batch, K.payment_key_map(batch, enlarged.payments))
 
 

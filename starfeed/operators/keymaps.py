@@ -15,11 +15,14 @@ with one join, instead of four passes over the facts.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfeed import schema as S
-from starfeed.operators.dimensions import (CUSTOMER_DIM, PAYMENT_DIM, RESTAURANT_DIM)
+from starfeed.operators.dimensions import (CUSTOMER_DIM, PAYMENT_DIM, PLATFORM_DIM, RESTAURANT_DIM,
+                                           DimensionSpec)
 from starfeed.sources.tables import Star
 
 MAP_COLUMNS = ("object_key", "element_pos", "reservation_id")
@@ -69,13 +72,25 @@ def key_maps(batch: DataFrame, star: Star) -> dict[str, DataFrame]:
     }
 
 
+def lowest_ids(star: Star) -> Star:
+    """The dimensions with one row, that of the lowest id, for each value they are looked up on."""
+    def reduced(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+        return rows.groupBy(*spec.looked_up_on).agg(F.min(spec.id_column).alias(spec.id_column))
+
+    return replace(star, payments=reduced(star.payments, PAYMENT_DIM),
+                   customers=reduced(star.customers, CUSTOMER_DIM),
+                   platforms=reduced(star.platforms, PLATFORM_DIM),
+                   restaurants=star.restaurants.select(*RESTAURANT_DIM.looked_up_on).distinct())
+
+
 def lowest_keys(batch: DataFrame, star: Star,
                 columns: tuple[str, ...] = S.FACT_KEY_COLUMNS) -> DataFrame:
     """Per batch reservation id, the lowest id each requested map gives (null if none).
 
-    One row per reservation id that has at least one match in any requested map.
+    One row per reservation id that has at least one match in any requested map. Each dimension
+    is reduced first, so a record meets at most one row however many share its lookup values.
     """
-    maps = key_maps(batch, star)
+    maps = key_maps(batch, lowest_ids(star))
     long = None
     for column in columns:
         part = maps[column].select("reservation_id", F.lit(column).alias("slot"), "id")

@@ -18,6 +18,7 @@ views (insert, seed, key maps, backfills) are cut from:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,12 @@ from starfeed.operators import conform, dimensions as D, keymaps as K
 from starfeed.sources.tables import Star
 
 LOAD_ORDER = ("payments", "customers", "reservations", "restaurants", "platforms")
+NEW_ROWS = {
+    "payments": D.new_payments,
+    "customers": D.new_customers,
+    "restaurants": D.new_restaurants,
+    "platforms": D.new_platforms,
+}
 
 
 @dataclass(frozen=True)
@@ -72,18 +79,15 @@ def new_facts(batch: DataFrame, reservations: DataFrame,
 def enlarge(star: Star, added: dict[str, DataFrame]) -> Star:
     """The dimensions with their new rows appended (facts unchanged)."""
     out = star
-    for name in ("payments", "customers", "restaurants", "platforms"):
+    for name in NEW_ROWS.keys() & added.keys():
         out = out.with_table(name, star.table(name).unionByName(added[name]))
     return out
 
 
-def new_dimension_rows(batch: DataFrame, star: Star) -> dict[str, DataFrame]:
-    return {
-        "payments": D.new_payments(batch, star.payments),
-        "customers": D.new_customers(batch, star.customers),
-        "restaurants": D.new_restaurants(batch, star.restaurants),
-        "platforms": D.new_platforms(batch, star.platforms),
-    }
+def new_dimension_rows(batch: DataFrame, star: Star,
+                       tables: Iterable[str] = tuple(NEW_ROWS)) -> dict[str, DataFrame]:
+    """The rows that the batch adds to each of the named dimensions."""
+    return {name: NEW_ROWS[name](batch, star.table(name)) for name in tables}
 
 
 def load(batch: DataFrame, star: Star, load_date: dt.date | str | None = None) -> LoadOutcome:

@@ -10,9 +10,11 @@ rerun after a stop at any point ends with the tables of one clean run:
    the enlarged dimensions; a rerun finds their reservation ids and skips them;
 3. earlier facts whose keys the batch changes are rewritten, but only the
    ``load_date`` partitions that hold such a fact: the new partition contents are
-   written to a scratch folder, then swapped in with a dynamic partition
-   overwrite. Partitions whose keys do not change are not touched, so a rerun
-   that changes nothing writes nothing.
+   written in full under ``_rewrites`` beside the tables, then swapped in with a
+   dynamic partition overwrite. If that swap is interrupted, partitions may be
+   missing until the next load, which repeats it from there before it reads the
+   facts. Partitions whose keys do not change are not touched, so a rerun that
+   changes nothing writes nothing.
 
 The layout assumes a single writer. It is not atomic across tables; the order
 above is what keeps a rerun correct.
@@ -22,8 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +35,14 @@ from pyspark.sql import types as T
 from starfeed import schema as S
 from starfeed.operators import keymaps as K
 from starfeed.plans import star_load
-from starfeed.session import ensure_checkpointing, scratch_path
+from starfeed.session import ensure_checkpointing
 from starfeed.sources.tables import Star, conform_table
 
 log = logging.getLogger(__name__)
 
+REWRITES = "_rewrites"
+SWAPPED = "_SWAPPED"  # marks a rewrite whose partitions are all in place
+
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
@@ -63,12 +70,26 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _located(self, name: str):
+        """A path below the warehouse with its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = self._located(table)
         return bool(fs.exists(path))
 
+    def stored_types(self, table: str) -> dict[str, str]:
+        """Column types as the table's files hold them; as declared while it has no file."""
+        declared = {c.name: c.data_type for c in S.STAR_BY_NAME[table].columns}
+        try:
+            stored = self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return declared
+        return {field.name: field.dataType.simpleString() for field in stored}
+
     def create_missing(self) -> list[str]:
         """Create each missing table empty, with its declared columns; keep the rest."""
         created = []
@@ -111,6 +132,7 @@ class Warehouse:
         ``load_date`` stamps the new facts; None stamps each with its feed date.
         """
         ensure_checkpointing(self.spark)
+        self.finish_rewrites()
         batch = batch.persist()
         try:
             before = self.star()
@@ -132,33 +154,55 @@ class Warehouse:
             if counts["reservations"]:
                 self.append("reservations", fresh)
 
-            self._rewrite_changed_keys(lowest)
+            self.update_keys(lowest)
             log.info("rows added: %s", counts)
             return {name: counts[name] for name in star_load.LOAD_ORDER}
         finally:
             batch.unpersist()
 
-    def _rewrite_changed_keys(self, lowest: DataFrame) -> None:
-        """Rewrite the fact partitions holding a fact whose keys the batch changes."""
+    def update_keys(self, lowest: DataFrame,
+                    columns: tuple[str, ...] = S.FACT_KEY_COLUMNS) -> None:
+        """Set the ``columns`` of stored facts to the keys in ``lowest`` (see ``keymaps.lowest_keys``).
+
+        Only partitions holding a fact whose keys change are written again.
+        """
         facts = self.read("reservations")
-        changes = facts.join(lowest, "reservation_id", "inner").filter(_any_key_changes())
+        changes = facts.join(lowest, "reservation_id", "inner").filter(_any_key_changes(columns))
         # One value per affected load date: bounded by the days the table spans.
         dates = [row["load_date"] for row in changes.select("load_date").distinct().collect()]
         if not dates:
             return
-        part = self.read("reservations").filter(F.col("load_date").isin(dates))
-        rewritten = K.apply_keys(part, lowest).hint("rebalance", "load_date")
-        scratch = scratch_path(self.spark, "fact-rewrite")
-        rewritten.write.mode("overwrite").partitionBy("load_date").parquet(scratch)
-        replacement = self.spark.read.schema(table_schema(S.RESERVATIONS)).parquet(scratch)
+        part = facts.filter(F.col("load_date").isin(dates))
+        rewrite = f"{REWRITES}/{uuid.uuid4().hex}"
+        (K.apply_keys(part, lowest, columns).hint("rebalance", "load_date")
+         .write.partitionBy("load_date").parquet(self.path(rewrite)))
+        self._swap_in(rewrite)
+        fs, path = self._located(rewrite)
+        fs.delete(path, True)
+
+    def finish_rewrites(self) -> None:
+        """Repeat the swap of a rewrite that was complete when an earlier load stopped."""
+        fs, folder = self._located(REWRITES)
+        if not fs.exists(folder):
+            return
+        for status in fs.listStatus(folder):
+            rewrite = f"{REWRITES}/{status.getPath().getName()}"
+            if self.exists(f"{rewrite}/_SUCCESS") and not self.exists(f"{rewrite}/{SWAPPED}"):
+                log.warning("finishing the interrupted rewrite %s", self.path(rewrite))
+                self._swap_in(rewrite)
+
+    def _swap_in(self, rewrite: str) -> None:
+        replacement = self.spark.read.schema(table_schema(S.RESERVATIONS)).parquet(self.path(rewrite))
         (replacement.hint("rebalance", "load_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(self.path("reservations")))
+        fs, mark = self._located(f"{rewrite}/{SWAPPED}")
+        fs.create(mark).close()
 
 
-def _any_key_changes():
+def _any_key_changes(columns: tuple[str, ...]):
     cond = None
-    for key in S.FACT_KEY_COLUMNS:
+    for key in columns:
         new = F.col(f"new_{key}")
         one = new.isNotNull() & ~F.col(key).eqNullSafe(new)
         cond = one if cond is None else (cond | one)

@@ -48,8 +48,8 @@ class _Failing(ingest.FeedStreamLoader):
             self.failed = True
             original = self.warehouse.append
 
-            def stop_after_first(table, rows, row_count=None):
-                original(table, rows, row_count)
+            def stop_after_first(table, rows):
+                original(table, rows)
                 raise RuntimeError("stopped for the test")
 
             self.warehouse.append = stop_after_first

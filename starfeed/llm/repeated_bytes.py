@@ -11,6 +11,9 @@ anchors. Strings that follow one another with the same anchor form a block, and
    single string is sorted by its own hash,
 3. the repeats found are cut out of the texts.
 
+Hashes have 64 bits, too few on their own for all strings of a very large corpus. A match therefore needs
+a second agreement: blocks must have the same anchor, strings the same hash to another base.
+
 A task sends only the first of equal blocks or strings, so a passage that very many documents share
 reaches the next step once from each task.
 """
@@ -36,7 +39,7 @@ CHUNK = 8_000_000
 PLACE_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x5851F42D4C957F2D)
-INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+SECOND_BASE = np.uint64(0x2545F4914F6CDD1D)
 FIELDS = "anchor long, content long, doc long, text_key int, place long, beside long"
 DONE = -1  # in place of an anchor: the stretch is known to repeat
 
@@ -44,10 +47,10 @@ DONE = -1  # in place of an anchor: the stretch is known to repeat
 class Hashes:
     """Hashes of stretches of one array of bytes."""
 
-    def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, BASE)
+    def __init__(self, data: np.ndarray, base: np.uint64 = BASE):
+        powers = np.full(len(data) + 1, base)
         powers[0] = 1
-        self._back = np.full(len(data) + 1, INVERSE)
+        self._back = np.full(len(data) + 1, np.uint64(pow(int(base), -1, 2**64)))
         self._back[0] = 1
         np.multiply.accumulate(powers, out=powers)
         np.multiply.accumulate(self._back, out=self._back)
@@ -211,26 +214,29 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in chunks(batches, CHUNK):
         found = []
         for d in docs:
-            hashes = Hashes(np.frombuffer(d["text"], np.uint8))
+            data = np.frombuffer(d["text"], np.uint8)
             places = np.array(d["places"], np.int64)
             begin, size = places >> 31, places & (2**31 - 1)
             starts = np.unique(np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum()))
-            content, first = np.unique(hashes.of(starts, starts + LENGTH), return_index=True)
-            found.append((content.view(np.int64), np.full(len(first), d["doc"]),
-                          np.full(len(first), d["text_key"]), starts[first]))
-        content, doc, key, starts = map(np.concatenate, zip(*found, strict=True))
-        order, first = first_of_each(content, doc)
+            content, second = (Hashes(data, base).of(starts, starts + LENGTH).view(np.int64)
+                               for base in (BASE, SECOND_BASE))
+            order, first = first_of_each(content, second, starts)
+            kept = order[first]
+            found.append((content[kept], second[kept], np.full(len(kept), d["doc"]),
+                          np.full(len(kept), d["text_key"]), starts[kept]))
+        content, second, doc, key, starts = map(np.concatenate, zip(*found, strict=True))
+        order, first = first_of_each(content, second, doc)
         smallest = doc[order[first]][np.cumsum(first) - 1]
         done = doc[order] > smallest
         yield rows_of([np.where(done, DONE, 0), np.where(done, starts[order], content[order]),
                        doc[order], key[order], pack_place(starts[order], np.ones(len(order))),
-                       np.zeros(len(order))], FIELDS)
+                       np.where(done, 0, second[order])], FIELDS)
 
 
 def _settle_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for content, anchor, doc, text_key, place, beside in grouped(batches):
         open_ = anchor != DONE
-        new = np.concatenate(([True], content[1:] != content[:-1]))
+        new = np.concatenate(([True], (content[1:] != content[:-1]) | (beside[1:] != beside[:-1])))
         least = np.minimum.reduceat(np.where(open_, doc, 2**63 - 1), np.flatnonzero(new))
         done = ~open_ | (doc > least[np.cumsum(new) - 1])
         yield rows_of([np.full(done.sum(), DONE), content[done], doc[done], text_key[done],
@@ -246,7 +252,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     asked = blocks.where(F.col("anchor") != DONE).groupBy("doc", "text_key").agg(places)
     strings = docs.join(asked, ["doc", "text_key"]).mapInArrow(_strings, FIELDS)
     strings = strings.select("content", "anchor", "doc", "text_key", "place", "beside").repartition(
-        "content").sortWithinPartitions("content", "doc").mapInArrow(_settle_strings, FIELDS)
+        "content").sortWithinPartitions("content", "beside", "doc").mapInArrow(_settle_strings, FIELDS)
     done = blocks.where(F.col("anchor") == DONE).union(strings)
     return done.groupBy("doc", "text_key").agg(places)
 

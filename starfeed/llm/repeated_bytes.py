@@ -35,7 +35,7 @@ SPAN = LENGTH - GRAM + 1
 #: Equal strings agree on so many bytes before their anchor, or on so many after it.
 BESIDE = (LENGTH - GRAM) // 2
 #: Bytes of text hashed at once; positions must fit the low bits of an anchor's rank.
-CHUNK = 8_000_000
+CHUNK = 4_000_000
 PLACE_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x5851F42D4C957F2D)

@@ -220,6 +220,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.unique(np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum()))
             content, second = (Hashes(data, base).of(starts, starts + LENGTH).view(np.int64)
                                for base in (BASE, SECOND_BASE))
+            second &= 2**32 - 1  # half of it is enough for a second agreement and shuffles less
             order, first = first_of_each(content, second, starts)
             kept = order[first]
             found.append((content[kept], second[kept], np.full(len(kept), d["doc"]),

@@ -32,6 +32,8 @@ LEAST_VALUES = 5
 TRUSTED = 0.8
 #: Above so many cues (about 50 MB) counting their occurrences shuffles instead of broadcasting.
 BROADCAST_CUES = 500_000
+#: One in so many documents is counted ahead of all, to rule out cues that are too common.
+AHEAD = 64
 
 
 def _digits(value: Column) -> Column:
@@ -107,23 +109,37 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         "row", "m.span", "m.cue", F.col("m.span.value").alias("value"),
         (F.col("m.span.kind") != OTHER).alias("seed")).where("cue <> ''")
     cues = mentions.groupBy("cue").agg(F.count_distinct("value").alias("values"),
-                                       F.max("seed").alias("any_seed")).where(
-        F.col("values") >= LEAST_VALUES).select("cue")
-    edges = stored(mentions.join(_occurrences(docs, stored(cues, "cues")), "cue"), "mentions")
-    accepted = edges.where("seed").select("value").distinct()
+                                       F.count("*").alias("mentions")).where(
+        F.col("values") >= LEAST_VALUES).select("cue", "mentions")
+    cues = _not_too_common(docs, stored(cues, "cues"))
+    edges = stored(mentions.join(_occurrences(docs, cues), "cue"), "mentions")
+    seeds = stored(mentions.where("seed").select("value").distinct(), "seeds")
+    accepted = seeds
     for _ in range(ROUNDS):
         trusted = edges.join(accepted, "value").groupBy("cue", "occurrences").agg(
             F.count("*").alias("n"), F.count_distinct("value").alias("values")).where(
             (F.col("n") >= TRUSTED * F.col("occurrences")) & (F.col("values") >= LEAST_VALUES))
         trusted = stored(trusted.select("cue"), "trusted-cues")
-        accepted = edges.join(trusted, "cue", "left_semi").select("value").union(
-            edges.where("seed").select("value")).distinct()
+        accepted = edges.join(trusted, "cue", "left_semi").select("value").union(seeds).distinct()
     found = edges.where("not seed").join(trusted, "cue", "left_semi").groupBy("row").agg(
         F.array_sort(F.collect_set("span")).alias("found"))
     return rows.join(found, "row", "left").select(
         "doc.*", "known", F.coalesce("found", F.slice("known", 1, 0)).alias("found"))
 
 
+def _not_too_common(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """The cues without those that no count of all documents could make trusted.
+
+    A cue that stands in a part of the documents more often than identifiers follow it anywhere
+    has too small a share already. Chance pairs of common words end here, so that the
+    count over all documents meets few rows; the cues trusted in the end are the same.
+    """
+    part = docs.where(F.pmod(F.xxhash64("text"), F.lit(AHEAD)) == 0)
+    too_common = _occurrences(part, cues).join(cues, "cue").where(
+        F.col("occurrences") * TRUSTED > F.col("mentions"))
+    return stored(cues.join(too_common, "cue", "left_anti"), "cues")
+
+
 def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
     """How often each cue stands in the corpus, whatever follows it."""
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starfeed import schema as S
 from starfeed.jobs import common
-from starfeed.operators import audit, conform, dimensions as D, keymaps as K, reports, validate
+from starfeed.operators import audit, conform, dimensions as D, history, keymaps as K, reports, validate
 from starfeed.functions.frames import materialize
 from starfeed.plans import star_load
 from starfeed.plans.warehouse import Warehouse
@@ -193,7 +193,45 @@ def amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.total_quantiles(common.batch(spark, root))
 
 
-# Reference SQL (DuckDB dialect) for the audits, over the loaded_ tables as views.
+def daily_rejection_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rejection_trend(common.annotated(spark, root))
+
+
+def restaurant_day_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.restaurant_days(common.loaded(spark, root))
+
+
+def reservation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history of all reservations as a table, and read it back."""
+    periods = history.state_periods(history.sent_states(
+        common.loaded(spark, root).reservations, common.batch(spark, root)))
+    path = scratch_path(spark, "reservation-history")
+    periods.write.parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the day report and the audits, over the loaded_ tables as views.
+RESTAURANT_DAY_REPORT_SQL = """
+WITH latest AS (
+  SELECT * FROM loaded_reservations
+  QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY
+    load_date DESC NULLS LAST, updated_at DESC NULLS LAST, restaurant_id DESC NULLS LAST,
+    status DESC NULLS LAST, reservation_date DESC NULLS LAST, party_size DESC NULLS LAST,
+    payment DESC NULLS LAST) = 1),
+names AS (SELECT restaurant_id, min(restaurant_name) AS restaurant_name
+          FROM loaded_restaurants GROUP BY restaurant_id)
+SELECT l.restaurant_id, CAST(l.reservation_date AS DATE) AS visit_date,
+       any_value(n.restaurant_name) AS restaurant_name, count(*) AS bookings,
+       count(*) FILTER (status = 'cancelled') AS cancelled,
+       coalesce(sum(party_size) FILTER (status <> 'cancelled'), 0) AS guests,
+       CAST(coalesce(sum(total_amount) FILTER (status <> 'cancelled'), 0) AS DECIMAL(20, 2))
+         AS total_amount,
+       count(*) FILTER (status <> 'cancelled' AND total_amount IS NULL) AS unpriced
+FROM latest l LEFT JOIN loaded_payments p ON l.payment = p.payment_id
+LEFT JOIN names n ON l.restaurant_id = n.restaurant_id
+GROUP BY ALL
+"""
+
 CHECK_PRIMARY_KEY_SQL = """
 SELECT 'restaurants' AS table_name, CAST(restaurant_id AS VARCHAR) AS key_value,
        count(*) AS copies

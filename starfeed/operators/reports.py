@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfeed.operators.conform import TRIM_CHARACTERS
@@ -119,3 +119,47 @@ def total_quantiles(batch: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bookings"), q.alias("_q"))
             .select("platform", "bookings", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))
+
+
+def rejection_trend(annotated: DataFrame) -> DataFrame:
+    """Rejected elements per platform and feed date, beside the shares of this week and the last.
+
+    A week is the seven calendar days that end on the date; days without elements add nothing.
+    """
+    daily = annotated.groupBy("feed_date", "source_platform").agg(
+        F.count(F.lit(1)).alias("elements"), F.count_if(~F.col("valid")).alias("rejected"))
+    by_day = Window.partitionBy("source_platform").orderBy(F.unix_date("feed_date"))
+    week, previous = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
+    return daily.select(
+        "feed_date", "source_platform", "elements", "rejected",
+        F.sum("elements").over(week).alias("week_elements"),
+        F.sum("rejected").over(week).alias("week_rejected"),
+        (F.sum("rejected").over(week) / F.sum("elements").over(week)).alias("week_share"),
+        (F.sum("rejected").over(previous) / F.sum("elements").over(previous))
+        .alias("previous_week_share"))
+
+
+def restaurant_days(star) -> DataFrame:
+    """Bookings, cancellations, expected guests and amounts per restaurant and visit day.
+
+    A reservation stored several times counts by its latest row. ``unpriced`` counts bookings
+    that stand but whose amount is unknown.
+    """
+    latest = star.reservations.groupBy("reservation_id").agg(F.max(F.struct(
+        "load_date", "updated_at", "restaurant_id", "status", "reservation_date", "party_size",
+        "payment")).alias("fact")).select("fact.*")
+    payments = star.payments.select(F.col("payment_id").alias("payment"), "total_amount")
+    stands = ~F.col("status").eqNullSafe("cancelled")
+    days = latest.join(payments, "payment", "left").groupBy(
+        "restaurant_id", F.to_date("reservation_date").alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(~stands).alias("cancelled"),
+        F.coalesce(F.sum(F.when(stands, F.col("party_size"))), F.lit(0)).alias("guests"),
+        F.coalesce(F.sum(F.when(stands, F.col("total_amount"))), F.lit(0)).cast("decimal(20,2)")
+        .alias("total_amount"),
+        F.count_if(stands & F.col("total_amount").isNull()).alias("unpriced"))
+    names = star.restaurants.groupBy("restaurant_id").agg(
+        F.min("restaurant_name").alias("restaurant_name"))
+    return days.join(names, "restaurant_id", "left").select(
+        "restaurant_id", "visit_date", "restaurant_name", "bookings", "cancelled", "guests",
+        "total_amount", "unpriced")

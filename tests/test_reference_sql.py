@@ -17,6 +17,7 @@ CASES = [
     (lake.feed_lookup, lake.FEED_LOOKUP_SQL),
     (lake.late_feed_report, lake.LATE_FEED_REPORT_SQL),
     (lake.feed_status_report, lake.FEED_STATUS_REPORT_SQL),
+    (star.restaurant_day_report, star.RESTAURANT_DAY_REPORT_SQL),
     (star.check_primary_key, star.CHECK_PRIMARY_KEY_SQL),
     (star.check_foreign_key, star.CHECK_FOREIGN_KEY_SQL),
 ]

@@ -75,10 +75,15 @@ class KMeansTree:
                     heapq.heappush(queue, (-near, child))
 
     def visits(self, sample: np.ndarray, k: int, recall: float) -> int:
-        """Leaves to visit so that the sample's own searches find this share of neighbours."""
-        n, leaf = min(CALIBRATION_QUERIES, len(sample)), self.leaf_of(sample)
+        """Leaves to visit so that the sample's own searches find this share of neighbours.
+
+        The searches are drawn from the different vectors of the sample, so that neither the order
+        of the rows nor a large group of copies decides how far all others are searched.
+        """
+        different = np.unique(sample.round(9), axis=0, return_index=True)[1]
+        n, leaf = min(CALIBRATION_QUERIES, len(different)), self.leaf_of(sample)
         ranks = []
-        for i in range(n):
+        for i in self._random.choice(different, n, replace=False) if n else []:
             near = sample @ sample[i]
             near[i] = -2
             order = {leaf_id: rank for rank, leaf_id in enumerate(self.best_leaves(sample[i]), 1)}

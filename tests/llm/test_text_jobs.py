@@ -284,6 +284,21 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(data.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_search_width_does_not_depend_on_copies_at_the_start():
+    """Made-up vectors: the searches must find as much when a table begins with copies."""
+    rng = np.random.default_rng(5)
+    sample = neighbours.unit(rng.normal(size=(2000, 8)))
+    sample[:300] = sample[0]
+    tree = neighbours.KMeansTree(sample)
+    visits, leaf, hits = tree.visits(sample, 5, 0.97), tree.leaf_of(sample), 0
+    for query in range(300, 2000, 17):
+        near = sample @ sample[query]
+        near[query] = -2
+        visited = list(tree.best_leaves(sample[query]))[:visits]
+        hits += np.isin(leaf[np.argsort(-near)[:5]], visited).sum()
+    assert hits >= 0.93 * 5 * len(range(300, 2000, 17))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     ask = '{"tool_calls":[%s]}'
     call = '{"id":"%s","name":"%s","arguments":%s,"after":%s}'

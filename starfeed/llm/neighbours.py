@@ -122,7 +122,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = TA
     total = good.count()
     share = min(1.0, SAMPLE_ROWS / max(1, total))
     chosen = good.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = unit(matrix(chosen.select("embedding").toArrow()["embedding"])) if total else np.zeros((0, 1))
+    # Rows of one id are not each other's neighbours, so they must not calibrate the search.
+    chosen = chosen.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow().sort_by("vec_id")
+    sample = unit(matrix(chosen["embedding"])) if total else np.zeros((0, 1))
     tree = KMeansTree(sample)
     visits = tree.visits(sample, k, recall)
     shared = spark.sparkContext.broadcast(tree)
@@ -133,7 +135,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = TA
             [], dtype="int32")
 
     filed = good.withColumn("leaf", leaf_of("embedding"))
-    counts = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
+    # An id with vectors in several leaves counts in the first, so that sums count no id twice.
+    first = F.col("leaf") == F.min("leaf").over(Window.partitionBy("vec_id"))
+    places = filed.groupBy("vec_id", "leaf").count().withColumn("first", first.cast("long"))
+    sizes = places.groupBy("leaf").agg(F.sum("count").alias("n"), F.sum("first").alias("ids")).collect()
+    counts, ids_in = {r["leaf"]: r["n"] for r in sizes}, {r["leaf"]: r["ids"] for r in sizes}
 
     @F.pandas_udf("array<int>")
     def leaves_for(column: pd.Series) -> pd.Series:
@@ -144,7 +150,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = TA
                 if len(leaves) >= visits and held > k:
                     break
                 leaves.append(leaf)
-                held += counts.get(leaf, 0)
+                held += ids_in.get(leaf, 0)
             found.append(leaves)
         return pd.Series(found)
 
@@ -176,14 +182,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = TA
             norms = np.sqrt((points * points).sum(axis=1))
             rough = unit(targets) @ (points / norms[:, None]).T
             rough[asked_ids[:, None] == ids] = -2
+            # A repeated id takes one of the k places, with its best row.
+            by_id = np.argsort(ids, kind="stable")
+            starts = np.unique(ids[by_id], return_index=True)[1]
+            repeated = len(starts) < len(ids)
             for i, target in enumerate(targets):
-                at = max(0, len(ids) - k)
-                least = max(np.partition(rough[i], at)[at], -1.5)
+                each = np.maximum.reduceat(rough[i][by_id], starts) if repeated else rough[i]
+                at = max(0, len(each) - k)
+                least = max(np.partition(each, at)[at], -1.5)
                 near = np.flatnonzero(rough[i] >= least - 1e-9)
                 # Equal vectors must score the same to the last bit, whatever block they are in.
                 score = (points[near] * target).sum(axis=1) / (
                     norms[near] * np.sqrt((target * target).sum()))
-                best = np.lexsort((ids[near], -score))[:k]
+                best = np.lexsort((ids[near], -score))
+                if repeated:
+                    best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+                best = best[:k]
                 found.append((np.full(len(best), asked_ids[i]), ids[near][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [[], [], []]
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),

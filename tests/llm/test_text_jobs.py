@@ -284,6 +284,25 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(data.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_repeated_rows_take_one_place_among_the_nearest(spark):
+    """Made-up vectors, each row repeated and some ids with a second vector."""
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(40, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors) for _ in range(7)]
+    second = {i: rng.normal(size=4) for i in range(1, 40, 9)}
+    rows += [(i, v.tolist()) for i, v in second.items()]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = {}
+    for r in neighbours.nearest(data, F.col("vec_id") % 8 == 0, recall=1.0).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert set(got) == set(range(0, 40, 8))
+    for query, found in got.items():
+        def cosine(v, q=vectors[query]):
+            return v @ q / np.linalg.norm(v) / np.linalg.norm(q)
+        score = {i: max(cosine(v), cosine(second.get(i, v))) for i, v in enumerate(vectors) if i != query}
+        assert found == sorted(score, key=lambda i: -score[i])[:5]
+
+
 def test_search_width_does_not_depend_on_copies_at_the_start():
     """Made-up vectors: the searches must find as much when a table begins with copies."""
     rng = np.random.default_rng(5)

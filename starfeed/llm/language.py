@@ -1,8 +1,9 @@
 """Language identification by Kneser-Ney character models.
 
 Every language gets an interpolated Kneser-Ney model over the letters of words, up to ``ORDER``
-characters long, from the counts of all its training documents. The models are kept
-as arrays of sorted hashes with their probabilities. A document gets the language under which its
+characters long, from the counts of all its training documents. The models are a table of all
+grams with their probabilities. It is broadcast as sorted arrays, or joined with the grams of the
+documents where it is too large for that. A document gets the language under which its
 cross-entropy per character is lowest, and is rejected where even that is far above what
 documents of the language show.
 """
@@ -23,8 +24,8 @@ from starfeed.llm.common import stored
 ORDER = 4
 DISCOUNT = 0.75
 CHAR_BITS = 15
-#: Numbers a model of all languages may hold; the hashes get as many slots as that leaves.
-MODEL_ENTRIES = 16_000_000
+#: Above so many entries of all models (about 120 MB) scoring joins them instead of broadcasting.
+BROADCAST_ENTRIES = 10_000_000
 #: Probability of a character before anything is known.
 FLOOR = 1e-4
 #: Words a task remembers before it starts anew, and texts it splits at once.
@@ -84,23 +85,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _grams_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True):
+            kinds, n = np.unique(grams_of((text.as_py() or "").lower().split())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(kinds), row, np.int64)), pa.array(kinds, pa.int64()),
+                 pa.array(n, pa.int64())], ["row", "gram", "n"])
+
+
 def part(lang: int | Column, order: int | Column, kind: int) -> int | Column:
     return (lang * (ORDER + 1) + order) * 2 + kind
 
 
 class LanguageModels:
-    """``arrays`` has, for each language, order and kind (see ``part``), sorted hashes and their
+    """``arrays`` has, for each language, order and kind (see ``part``), sorted grams and their
     values; kind 0 has discounted probabilities of grams, kind 1 the weight that a context leaves to
     the next shorter one."""
 
-    def __init__(self, languages: list[str], slots: int, table: pa.Table):
-        self.languages, self.slots = languages, slots
+    def __init__(self, languages: list[str], table: pa.Table):
+        self.languages = languages
         self.arrays = {}
-        part, slot, value = (table[name].to_numpy() for name in ("part", "slot", "value"))
-        order = np.lexsort((slot, part))
+        part, gram, value = (table[name].to_numpy() for name in ("part", "gram", "value"))
+        order = np.lexsort((gram, part))
         parts, starts = np.unique(part[order], return_index=True)
         for key, rows in zip(parts.tolist(), np.split(order, starts[1:]), strict=bool(len(parts))):
-            self.arrays[key] = slot[rows], value[rows]
+            self.arrays[key] = gram[rows], value[rows]
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Natural logarithms for each gram's last character, a column for each language."""
@@ -117,43 +127,43 @@ class LanguageModels:
     def _look_up(self, key: int, codes: np.ndarray, missing: float) -> np.ndarray:
         if key not in self.arrays:
             return np.full(len(codes), missing)
-        slots, values = self.arrays[key]
-        codes = codes % self.slots
-        at = np.minimum(np.searchsorted(slots, codes), len(slots) - 1)
-        return np.where(slots[at] == codes, values[at], missing)
+        grams, values = self.arrays[key]
+        at = np.minimum(np.searchsorted(grams, codes), len(grams) - 1)
+        return np.where(grams[at] == codes, values[at], missing)
 
 
-def train(labelled: DataFrame) -> LanguageModels:
-    """Models from the ``text`` and ``lang`` of all rows; those with a null in either say nothing."""
+def suffix(gram: str, order: int | Column) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
+
+
+def train(labelled: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages, and a table of their models with ``part``, ``gram`` and ``value``.
+
+    Learns from the ``text`` and ``lang`` of all rows; those with a null in either say nothing.
+    """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     counted = stored(rows.mapInArrow(_count, "lang string, gram long, n long")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     languages = sorted(r[0] for r in counted.select("lang").distinct().collect())
 
-    def suffix(order: int | Column) -> Column:
-        return F.col("gram").bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
-
     # A shorter gram counts as often as different characters come before it.
     longer = counted.select("lang", F.explode(F.array(*(
-        F.struct(F.lit(order).alias("order"), suffix(order).alias("gram"),
-                 suffix(order + 1).alias("longer")) for order in range(1, ORDER)))).alias("g"))
+        F.struct(F.lit(order).alias("order"), suffix("gram", order).alias("gram"),
+                 suffix("gram", order + 1).alias("longer")) for order in range(1, ORDER)))).alias("g"))
     shorter = longer.select("lang", "g.*").distinct().groupBy("lang", "order", "gram").agg(
         F.count("*").alias("n"))
     grams = shorter.union(counted.select("lang", F.lit(ORDER).alias("order"), "gram", "n"))
     grams = grams.withColumn("context", F.shiftright("gram", CHAR_BITS))
     contexts = grams.groupBy("lang", "order", "context").agg(
         F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    slots = MODEL_ENTRIES // (2 * ORDER * max(1, len(languages))) | 1
     number = (F.array_position(F.lit(languages or [""]), F.col("lang")) - 1).cast("int")
     chances = grams.join(contexts, ["lang", "order", "context"]).select(
-        part(number, F.col("order"), 0).alias("part"), (F.col("gram") % slots).cast("int").alias("slot"),
-        ((F.col("n") - DISCOUNT) / F.col("total")).alias("value"))
+        part(number, F.col("order"), 0).alias("part"), "gram",
+        ((F.col("n") - DISCOUNT) / F.col("total")).cast("float").alias("value"))
     left = contexts.select(
-        part(number, F.col("order"), 1).alias("part"), (F.col("context") % slots).cast("int").alias("slot"),
-        (DISCOUNT * F.col("kinds") / F.col("total")).alias("value"))
-    table = chances.union(left).groupBy("part", "slot").agg(
-        F.max("value").cast("float").alias("value"))
-    return LanguageModels(languages, slots, table.toArrow())
+        part(number, F.col("order"), 1).alias("part"), F.col("context").alias("gram"),
+        (DISCOUNT * F.col("kinds") / F.col("total")).cast("float").alias("value"))
+    return languages, stored(chances.union(left), "language-models")
 
 
 def word_sums(words: list[str], models: LanguageModels) -> np.ndarray:
@@ -195,6 +205,46 @@ def scores(text: Column, models: LanguageModels, spark) -> Column:
     return of(text)
 
 
+def joined_scores(rows: DataFrame, languages: list[str], table: DataFrame) -> DataFrame:
+    """``rows`` with what ``scores`` gives for their ``text`` as ``s``, by joins with the model table.
+
+    ``row`` tells the rows apart. Chances are worked out once for each different gram, from the
+    shortest up: at most 2**CHAR_BITS grams share the next shorter one or a context.
+    """
+    grams = stored(rows.select("row", "text").mapInArrow(_grams_of_each, "row long, gram long, n long"),
+                   "document-grams")
+    kinds = stored(grams.select("gram").distinct(), "different-grams")
+
+    def entries(order: int, kind: int, key: str, name: str) -> DataFrame:
+        parts = [part(lang, order, kind) for lang in range(len(languages))]
+        return table.where(F.col("part").isin(parts)).groupBy(F.col("gram").alias(key)).agg(
+            F.map_from_entries(F.collect_list(F.struct(
+                F.expr(f"int(part div {2 * (ORDER + 1)})"), "value"))).alias(name))
+
+    chances = table.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("shorter"), F.array_repeat(F.lit(FLOOR), len(languages)).alias("chance"))
+    for order in range(1, ORDER + 1):
+        asked = kinds.select(suffix("gram", order).alias("gram")).distinct().select(
+            "gram", suffix("gram", order - 1).alias("shorter"),
+            F.shiftright("gram", CHAR_BITS).alias("context"))
+        known = asked.join(chances, "shorter").join(entries(order, 0, "gram", "own"), "gram", "left").join(
+            entries(order, 1, "context", "left"), "context", "left")
+        chance = F.transform("chance", lambda shorter, lang: (
+            F.coalesce(F.try_element_at("own", lang), F.lit(0.0))
+            + F.coalesce(F.try_element_at("left", lang), F.lit(1.0)) * shorter))
+        chances = stored(known.select(F.col("gram").alias("shorter"), chance.alias("chance")), "chances")
+    sums = grams.join(chances.withColumnRenamed("shorter", "gram"), "gram").groupBy("row").agg(
+        F.array(*(F.sum(F.col("n") * F.log(F.col("chance")[lang])) for lang in range(len(languages))),
+                F.sum("n").cast("double")).alias("sums"))
+
+    @F.pandas_udf(SCORES)
+    def decided(sums: pd.Series) -> pd.DataFrame:
+        return _decide(np.array(sums.tolist()).reshape(len(sums), -1), languages)
+
+    nothing = F.array_repeat(F.lit(0.0), len(languages) + 1)
+    return rows.join(sums, "row", "left").withColumn("s", decided(F.coalesce("sums", nothing))).drop("sums")
+
+
 def _decide(total: np.ndarray, languages: list[str]) -> pd.DataFrame:
     n_chars = total[:, -1].astype(np.int64)
     if not languages or not len(total):
@@ -219,10 +269,18 @@ def identify(docs: DataFrame, learn: Column, keep: list[str] | None = None) -> D
     """
     spark, keep = docs.sparkSession, keep or docs.columns
     names = {name: f"c{i}" for i, name in enumerate(keep)}
-    models = train(docs.where(learn))
-    rows = stored(docs.select(*(F.col(name).alias(new) for name, new in names.items()),
-                              F.coalesce(learn & F.col("lang").isNotNull(), F.lit(False)).alias("learned"),
-                              scores(F.col("text").cast("string"), models, spark).alias("s")), "language")
+    languages, table = train(docs.where(learn))
+    text = F.col("text").cast("string")
+    columns = [*(F.col(name).alias(new) for name, new in names.items()),
+               F.coalesce(learn & F.col("lang").isNotNull(), F.lit(False)).alias("learned")]
+    if table.count() <= BROADCAST_ENTRIES:
+        models = LanguageModels(languages, table.toArrow())
+        rows = docs.select(*columns, scores(text, models, spark).alias("s"))
+    else:
+        rows = stored(docs.select(*columns, text.alias("text"), F.monotonically_increasing_id().alias("row")),
+                      "documents")
+        rows = joined_scores(rows, languages, table).drop("text", "row")
+    rows = stored(rows, "language")
     rows = rows.select(*names.values(), "learned", "s.*")
     usual = rows.where("learned and n_chars > 0").groupBy("lang_pred").agg(
         F.percentile_approx("entropy", 0.5).alias("usual"))

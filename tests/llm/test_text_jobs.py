@@ -243,6 +243,31 @@ def test_languages_of_held_out_documents(spark):
     assert language.with_known_language(docs.where("false")).count() == 0
 
 
+def test_models_tell_all_grams_apart_broadcast_or_joined(spark, monkeypatch):
+    """Sixty made-up languages of the same letters, each with its own words."""
+    rng = random.Random(12)
+    rows = []
+    for lang in range(60):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(25)]
+        rows += [(i, " ".join(rng.choices(words, k=12)), f"l{lang:02}") for i in range(6)]
+    rows += [(0, None, "l00"), (7, "12 !", None), (7, "žluťoučký kůň", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    languages, table = language.train(docs)
+    assert table.count() == table.select("part", "gram").distinct().count()
+    grams = np.unique(language.grams_of(" ".join(r[1] for r in rows if r[2] == "l07" and r[1]).split())[0])
+    own = table.where(F.col("part") == language.part(7, language.ORDER, 0)).collect()
+    assert languages[7] == "l07" and sorted(r.gram for r in own) == grams.tolist()
+
+    def found():
+        got = language.identify(docs, F.col("doc_id") < 4).collect()
+        return sorted((str(r.text), str(r.lang), r.lang_pred, r.rejected, round(r.score, 3)) for r in got)
+
+    broadcast = found()
+    assert all(lang == guess for text, lang, guess, *_ in broadcast if lang != "None" and text != "None")
+    monkeypatch.setattr(language, "BROADCAST_ENTRIES", 0)
+    assert found() == broadcast
+
+
 def test_toxic_words_are_found_in_new_documents(spark):
     rng = random.Random(6)
     rows = []

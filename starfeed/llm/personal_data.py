@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers have patterns of their own. They are the
 seeds of a bootstrap: the two words before a seed are a cue, a cue is trusted by the share of
-its occurrences that identifiers follow, and a value is accepted by the cues it follows. Accepted
+known identifiers against plain words after it, and a value is accepted by the cues it follows. Accepted
 values in turn vouch for further cues. Cues that are trusted in the end find identifiers
 of shapes nobody described. Everything is built from SQL functions.
 """
@@ -27,7 +27,8 @@ OTHER = "id"
 CANDIDATE = r"(?<![^\s])(?=[^\s0-9]*+[0-9])[^\s]{6,}+"
 
 ROUNDS = 3
-#: Different values that must follow a cue, and the share of its occurrences they must follow.
+#: Different accepted values that must follow a cue, and their share against plain words after it.
+#: Values of unknown identifiers count for neither side.
 LEAST_VALUES = 5
 TRUSTED = 0.8
 #: Above so many cues (about 50 MB) counting their occurrences shuffles instead of broadcasting.
@@ -96,7 +97,7 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("doc"),
                               text.alias("text"), known_shapes(text).alias("known")).select(
-        "row", "doc", "known",
+        "row", "doc", "known", _ahead().alias("ahead"),
         # What stands before each mention tells the cue; only mentions leave the scan.
         F.transform(F.concat("known", F.filter(
             matches(F.when(text.rlike("[0-9]"), text).otherwise(""), CANDIDATE, OTHER),
@@ -105,20 +106,26 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
                 F.substring(F.col("text"), F.greatest(s["start"] - 79, F.lit(1)),
                             F.least(s["start"], F.lit(80)))).alias("cue"))).alias("mentions")),
         "personal-data")
-    mentions = rows.select("row", F.explode("mentions").alias("m")).select(
-        "row", "m.span", "m.cue", F.col("m.span.value").alias("value"),
+    # Of several kinds that match at one place, the first stands for the place in all counts.
+    places = F.transform("mentions", lambda m, i: F.struct(m["span"].alias("span"), m["cue"].alias("cue"), F.when(
+        (i > 0) & (F.get("mentions", i - 1)["span"]["start"] == m["span"]["start"]), 0).otherwise(1).alias("n")))
+    mentions = rows.select("row", "ahead", F.explode(places).alias("m")).select(
+        "row", "ahead", "m.span", "m.cue", "m.n", F.col("m.span.value").alias("value"),
         (F.col("m.span.kind") != OTHER).alias("seed")).where("cue <> ''")
     cues = mentions.groupBy("cue").agg(F.count_distinct("value").alias("values"),
-                                       F.count("*").alias("mentions")).where(
-        F.col("values") >= LEAST_VALUES).select("cue", "mentions")
+                                       F.sum("n").alias("mentions"),
+                                       F.sum(F.when(F.col("ahead"), F.col("n")).otherwise(0)).alias("ahead")
+                                       ).where(F.col("values") >= LEAST_VALUES).drop("values")
     cues = _not_too_common(docs, stored(cues, "cues"))
-    edges = stored(mentions.join(_occurrences(docs, cues), "cue"), "mentions")
+    plain = _occurrences(docs, cues).join(cues, "cue").select(
+        "cue", (F.col("occurrences") - F.col("mentions")).alias("plain"))
+    edges = stored(mentions.drop("ahead").join(plain, "cue"), "mentions")
     seeds = stored(mentions.where("seed").select("value").distinct(), "seeds")
     accepted = seeds
     for _ in range(ROUNDS):
-        trusted = edges.join(accepted, "value").groupBy("cue", "occurrences").agg(
-            F.count("*").alias("n"), F.count_distinct("value").alias("values")).where(
-            (F.col("n") >= TRUSTED * F.col("occurrences")) & (F.col("values") >= LEAST_VALUES))
+        trusted = edges.join(accepted, "value").groupBy("cue", "plain").agg(
+            F.sum("n").alias("n"), F.count_distinct("value").alias("values")).where(
+            (F.col("n") >= TRUSTED * (F.col("n") + F.col("plain"))) & (F.col("values") >= LEAST_VALUES))
         trusted = stored(trusted.select("cue"), "trusted-cues")
         accepted = edges.join(trusted, "cue", "left_semi").select("value").union(seeds).distinct()
     found = edges.where("not seed").join(trusted, "cue", "left_semi").groupBy("row").agg(
@@ -127,16 +134,20 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         "doc.*", "known", F.coalesce("found", F.slice("known", 1, 0)).alias("found"))
 
 
+def _ahead() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(AHEAD)) == 0
+
+
 def _not_too_common(docs: DataFrame, cues: DataFrame) -> DataFrame:
     """The cues without those that no count of all documents could make trusted.
 
-    A cue that stands in a part of the documents more often than identifiers follow it anywhere
-    has too small a share already. Chance pairs of common words end here, so that the
+    If plain words follow a cue in a part of the documents too often for all identifiers that follow
+    it anywhere, its share is too small already. Chance pairs of common words end here, so that the
     count over all documents meets few rows; the cues trusted in the end are the same.
     """
-    part = docs.where(F.pmod(F.xxhash64("text"), F.lit(AHEAD)) == 0)
+    part = docs.where(_ahead())
     too_common = _occurrences(part, cues).join(cues, "cue").where(
-        F.col("occurrences") * TRUSTED > F.col("mentions"))
+        TRUSTED * (F.col("mentions") + F.col("occurrences") - F.col("ahead")) > F.col("mentions"))
     return stored(cues.join(too_common, "cue", "left_anti"), "cues")
 
 

@@ -226,6 +226,18 @@ def test_personal_data_shapes_and_unseen_identifiers(spark):
     assert personal_data.find_personal_data(docs.where("false"), ["doc_id"]).count() == 0
 
 
+def test_unseen_identifiers_do_not_count_against_a_cue(spark):
+    """Made-up addresses and account ids: a cue holds however many ids follow it, not with plain words."""
+    rows = [f"ka lo staff contact: user{i}@mail.example.com mi" for i in range(10)]
+    rows += [f"tu staff contact: QX-{i + 10**6} sen" for i in range(30)]
+    rows += [f"we met user{i}@mail.example.com du" for i in range(10)]
+    rows += [f"we met ZZ-{i + 10**6} du" for i in range(10)] + ["we met people there"] * 5
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: [s.value for s in r.found]
+             for r in personal_data.find_personal_data(docs, ["doc_id"]).collect()}
+    assert found == {i: [f"QX-{i - 10 + 10**6}"] if 10 <= i < 40 else [] for i in range(len(rows))}
+
+
 def test_languages_of_held_out_documents(spark):
     samples = {"en": "the and with that from have this which were their would there",
                "de": "der und nicht eine werden auch durch über zwischen können schon",

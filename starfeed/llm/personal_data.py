@@ -26,7 +26,8 @@ OTHER = "id"
 #: A stretch of six or more characters that holds a digit: what an unknown identifier looks like.
 CANDIDATE = r"(?<![^\s])(?=[^\s0-9]*+[0-9])[^\s]{6,}+"
 
-ROUNDS = 3
+#: Characters before a value that are searched for its cue, and how many more if that cuts the cue.
+NEAR = (80, 2_000)
 #: Different accepted values that must follow a cue, and their share against plain words after it.
 #: Values of unknown identifiers count for neither side.
 LEAST_VALUES = 5
@@ -83,9 +84,17 @@ def known_shapes(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _cue(before: Column) -> Column:
-    """The last two words before a place, in lower case; empty where there are fewer."""
-    return F.lower(F.regexp_replace(F.regexp_extract(before, r"(\S+\s+\S+)\s+\z", 1), r"\s+", " "))
+def _cue(text: Column, start: Column, near: tuple[int, ...] = NEAR) -> Column:
+    """The last two words before a place, whole and in lower case; empty where there are fewer."""
+    width = F.least(start, F.lit(near[0])) if near else start
+    # The space in front stands for the start of the text, where a word may begin as well.
+    before = F.concat(F.when(width == start, " ").otherwise(""), F.substring(text, start - width + 1, width))
+    cue = F.lower(F.regexp_replace(F.regexp_extract(before, r"\s(\S++\s++\S++)\s++\z", 1), r"\s+", " "))
+    if not near:
+        return cue
+    sure = (width == start) | ~F.substring(text, start, 1).rlike(r"\s")
+    return F.get(F.transform(F.array(cue), lambda found: F.when((found != "") | sure, found).otherwise(
+        _cue(text, start, near[1:]))), F.lit(0))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -102,9 +111,7 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         F.transform(F.concat("known", F.filter(
             matches(F.when(text.rlike("[0-9]"), text).otherwise(""), CANDIDATE, OTHER),
             lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))),
-            lambda s: F.struct(s.alias("span"), _cue(
-                F.substring(F.col("text"), F.greatest(s["start"] - 79, F.lit(1)),
-                            F.least(s["start"], F.lit(80)))).alias("cue"))).alias("mentions")),
+            lambda s: F.struct(s.alias("span"), _cue(F.col("text"), s["start"]).alias("cue"))).alias("mentions")),
         "personal-data")
     # Of several kinds that match at one place, the first stands for the place in all counts.
     places = F.transform("mentions", lambda m, i: F.struct(m["span"].alias("span"), m["cue"].alias("cue"), F.when(
@@ -121,12 +128,13 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         "cue", (F.col("occurrences") - F.col("mentions")).alias("plain"))
     edges = stored(mentions.drop("ahead").join(plain, "cue"), "mentions")
     seeds = stored(mentions.where("seed").select("value").distinct(), "seeds")
-    accepted = seeds
-    for _ in range(ROUNDS):
+    accepted, before, n_trusted = seeds, -1, 0
+    while n_trusted > before:  # trusted cues stay trusted, so this ends when no new one is found
         trusted = edges.join(accepted, "value").groupBy("cue", "plain").agg(
             F.sum("n").alias("n"), F.count_distinct("value").alias("values")).where(
             (F.col("n") >= TRUSTED * (F.col("n") + F.col("plain"))) & (F.col("values") >= LEAST_VALUES))
         trusted = stored(trusted.select("cue"), "trusted-cues")
+        before, n_trusted = n_trusted, trusted.count()
         accepted = edges.join(trusted, "cue", "left_semi").select("value").union(seeds).distinct()
     found = edges.where("not seed").join(trusted, "cue", "left_semi").groupBy("row").agg(
         F.array_sort(F.collect_set("span")).alias("found"))

@@ -238,6 +238,22 @@ def test_unseen_identifiers_do_not_count_against_a_cue(spark):
     assert found == {i: [f"QX-{i - 10 + 10**6}"] if 10 <= i < 40 else [] for i in range(len(rows))}
 
 
+def test_cues_are_followed_to_the_end_and_read_whole(spark):
+    """Made-up ids: each cue shares its values with the next one, and one cue has a long address in it."""
+    ids = [[f"user{i}@mail.example.com" for i in range(6)]]
+    ids += [[f"K{step}-{i + 10**6}" for i in range(6)] for step in range(1, 9)]
+    rows = [f"ka cue{'abcdefgh'[step]} holds {value} mi" for step in range(8)
+            for value in ids[step] + ids[step + 1]]
+    long = "see https://example.com/" + "path/" * 30
+    rows += [f"{long} \n {value} mi" for value in [*ids[0], *(f"LONG-{i}" for i in range(6))]]
+    rows += [f"ka {'very' * 600} long {value}" for value in [*ids[0], *(f"LAST-{i}" for i in range(6))]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(2)
+    found = personal_data.find_personal_data(docs, ["doc_id"]).collect()
+    values = {s.value for r in found for s in r.found}
+    assert values == {v for step in ids[1:] for v in step} | {f"{w}-{i}" for w in ("LONG", "LAST")
+                                                              for i in range(6)}
+
+
 def test_languages_of_held_out_documents(spark):
     samples = {"en": "the and with that from have this which were their would there",
                "de": "der und nicht eine werden auch durch über zwischen können schon",

@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """The frame written to the shared checkpoint folder and read back.
 
     Cuts the lineage in a way that survives lost executors, and keeps work that several
@@ -24,7 +24,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.select("*").write.parquet(path)  # a new frame, as each keeps the setting it was made under
+        # A new frame, as each keeps the setting it was made under.
+        df.select("*").write.parquet(path, compression=compression)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,20 +7,24 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfeed.llm import (
+    alignment,
     decontamination,
     language,
     neighbours,
     packing,
     personal_data,
     repeated_bytes,
+    repeated_lines,
     simhash,
     token_files,
     toxicity,
+    vector_codes,
 )
 from starfeed.llm.common import read_table
 from starfeed.session import scratch_path
@@ -29,8 +33,12 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +122,35 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document."""
+    aligned = alignment.align(read_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                              tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.score_links(aligned.select(
+        "row", "doc_id", "n_a", "n_b", "n_groups", "links", digest))
+
+
+def lines_of_few_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the lines that ten or more documents have."""
+    docs = read_table(spark, folder, "documents")
+    index = repeated_lines.updated(None, added=docs, least_documents=10)
+    return repeated_lines.drop_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes, with the error that this makes, also by label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"),
+                                             F.col("vec_id"), F.col("embedding"), F.col("label"))
+    numbers = ",".join(str(x) for part in codebooks for x in part.ravel().tolist())
+    coded = coded.select(
+        F.col("id").alias("vec_id"), "label",
+        F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d).alias("error"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))

@@ -85,8 +85,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity.score(F.col("text"), model, spark).alias("found"))
     return scored.select("doc_id", "held_out", "found.score",

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from starfeed.llm.common import stored
 
-#: Labelled rows the field is fitted on, about, and the longest text among them.
+#: Labelled rows the field is fitted on, about.
 SAMPLE_ROWS = 20_000
-SAMPLE_CHARS = 50_000
 BEGINNINGS = (5, 4)
 #: Documents' worth of doubt in each word's share, toxic documents it must be in, and how
 #: telling (natural logarithm of the odds ratio) a word must be to matter and to count as toxic.
@@ -111,16 +110,22 @@ def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                             for c in counts)], ["part", "clean", "toxic"])
 
 
-def train(labelled: DataFrame) -> ToxicSpans:
-    """Fit the field on a sample of the rows (``text``, ``toxic`` 0 or 1); nulls are left out.
+def sampled(labels: DataFrame) -> DataFrame:
+    """Up to ``SAMPLE_ROWS`` labels as they are, of more a random share of about that many."""
+    share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) < int(share * 2**53))
 
-    Up to ``SAMPLE_ROWS`` rows are used as they are, of more a random share of about that many.
+
+def train(docs: DataFrame, labels: DataFrame) -> ToxicSpans:
+    """Fit the field on the whole texts of a sample of the labelled documents.
+
+    ``labels`` has ``toxic`` (0 or 1) by ``doc_id``; null labels and texts are left out. Only the
+    sampled labels, a bounded number, travel to where the texts are.
     """
-    rows = labelled.select(F.col("text").cast("string"), (F.col("toxic") > 0).cast("int").alias("toxic")
-                           ).dropna()
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = stored(rows.where(chosen & (F.length("text") <= SAMPLE_CHARS)), "toxicity-sample")
+    labels = labels.select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic")).dropna()
+    rows = docs.select("doc_id", F.col("text").cast("string")).join(
+        F.broadcast(sampled(labels)), "doc_id").select("text", "toxic").dropna()
+    sample = stored(rows, "toxicity-sample")
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return ToxicSpans({}, -10.0, [1.0] * (1 + len(BEGINNINGS)), 0.0)

@@ -3,6 +3,8 @@
 The texts, names, addresses and numbers are made up for the tests.
 """
 
+import itertools
+import math
 import os
 import random
 import re
@@ -305,14 +307,31 @@ def test_toxic_words_are_found_in_new_documents(spark):
             words.insert(rng.randrange(len(words)), "zorgling" + rng.choice(["", "s", "ed"]))
         rows.append((i, " ".join(words), int(toxic)))
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(data.where("doc_id < 300"))
+    model = toxicity.train(data.drop("toxic"), data.where("doc_id < 300"))
     found = data.select("*", toxicity.score(F.col("text"), model, spark).alias("f")).collect()
     assert all((r.f.score >= 0.5) == bool(r.toxic) for r in found)
     assert all(r.text[s.start:s.end].startswith("zorgling") for r in found for s in r.f.spans)
     blank = spark.createDataFrame([(None,), ("",)], "text string")
     assert [r[0] for r in blank.select(toxicity.score(F.col("text"), model, spark)["score"]).collect()
             ] == [0, 0]
-    assert toxicity.train(data.where("false")).evidence("zorgling") is None
+    assert toxicity.train(data, data.where("false")).evidence("zorgling") is None
+
+
+def test_toxic_chances_equal_a_sum_over_all_labellings():
+    rng = random.Random(4)
+    for n in (1, 2, 7):
+        model = toxicity.ToxicSpans({}, -1.2, [1.0], 0.8)
+        places = sorted(rng.sample(range(n), (n + 1) // 2))
+        known = dict(zip(places, [rng.uniform(-3, 3) for _ in places], strict=True))
+        total, toxic = 0.0, dict.fromkeys(places, 0.0)
+        for labels in itertools.product((0, 1), repeat=n):
+            weight = math.exp(sum(y * (-1.2 + known.get(i, 0.0)) for i, y in enumerate(labels))
+                              + 0.8 * sum(a * b for a, b in itertools.pairwise(labels)))
+            total += weight
+            for place in places:
+                toxic[place] += weight * labels[place]
+        assert model.marginals(places, [known[p] for p in places], n) == pytest.approx(
+            [toxic[p] / total for p in places])
 
 
 def test_nearest_vectors(spark):

@@ -12,6 +12,7 @@ corpus tells which id of one vocabulary stands for which of the other.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfeed.llm.common import stored
-from starfeed.llm.encoding import ByteEncoder, encoder
+from starfeed.llm.encoding import ByteEncoder, KnownParts, encoder
 
 #: Distinct links sent to every executor at most (16 bytes each); more are joined by a shuffle.
 BROADCAST_LINKS = 4_000_000
+#: How sentencepiece writes a space, and a text that a model which normalises would change.
+SPACE = "▁"
+UNLIKELY = "  ﬁ\t A\u0301  "
 #: Tokens handed to Spark at once.
 TOKENS_PER_BATCH = 2_000_000
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups string, "
@@ -33,18 +37,37 @@ ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups str
 
 
 class PieceEncoder:
-    """A sentencepiece model with the bytes of each of its ids."""
+    """A sentencepiece model with the bytes of each of its ids.
+
+    Where no piece has a space after another character and the model takes texts as they are, no token
+    crosses from one word into the space before the next: each word is encoded once.
+    """
 
     def __init__(self, path: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.token_bytes = {}
-        for i in range(self._model.get_piece_size()):
-            piece = self._model.id_to_piece(i)
-            self.token_bytes[i] = (bytes([int(piece[1:-1], 16)]) if self._model.is_byte(i)
-                                   else piece.replace("▁", " ").encode())
-
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        self.token_bytes = {i: bytes([int(piece[1:-1], 16)]) if self._model.is_byte(i)
+                            else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)}
+        self._by_word = (not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+                         and self._model.normalize(UNLIKELY).replace(SPACE, " ") == " " + UNLIKELY)
+        self._known = KnownParts()
+
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids of the text after a space; None where their bytes aren't those of the text."""
+        if not self._by_word or SPACE in text or "  " in text or " " in (text[0], text[-1]):
+            found, = self._encoded([text])
+        else:
+            words = text.split(" ")
+            if new := self._known.missing(words):
+                self._known.ids.update(zip(new, self._encoded(new), strict=True))
+            parts = list(map(self._known.ids.__getitem__, words))
+            found = None if None in parts else b"".join(parts)
+        return None if found is None else np.frombuffer(found, np.int32)
+
+    def _encoded(self, texts: list[str]) -> list[bytes | None]:
+        bytes_of = self.token_bytes.__getitem__
+        return [array("i", ids).tobytes() if b"".join(map(bytes_of, ids)) == b" " + text.encode() else None
+                for text, ids in zip(texts, self._model.encode(texts, num_threads=1), strict=True)]
 
 
 def meeting_places(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +77,7 @@ def meeting_places(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
     """
     bytes_a, bytes_b = ends_a.tobytes(), ends_b.tobytes()
     list_a, list_b = ends_a.tolist(), ends_b.tolist()
-    size_a, size_b = len(bytes_a), len(bytes_b)
-    a = b = 0
+    size, a, b = len(bytes_a), 0, 0
     starts_a, starts_b, lengths = [], [], []
     while a < len(list_a):
         # The ends differ here, or just before a stretch: the side behind moves on until they meet.
@@ -71,17 +93,22 @@ def meeting_places(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
         b += 1
         starts_a.append(a)
         starts_b.append(b)
-        # At this shift the ends may now stay equal: double the stretch compared, then halve it.
-        at_a, at_b, step, growing = 4 * a, 4 * b, 4, True
-        while step >= 4:
-            to_a, to_b = at_a + step, at_b + step
-            if to_a <= size_a and to_b <= size_b and bytes_a[at_a:to_a] == bytes_b[at_b:to_b]:
-                at_a, at_b = to_a, to_b
-            else:
-                growing = False
-            step = step * 2 if growing else step // 2
-        lengths.append(at_a // 4 - a + 1)
-        a, b = at_a // 4, at_b // 4
+        # At this shift the ends may now stay equal: compare ever longer slices until they differ.
+        at_a, at_b, step = 4 * a, 4 * b, 16
+        while (some_a := bytes_a[at_a:at_a + step]) == (some_b := bytes_b[at_b:at_b + step]):
+            at_a += step
+            at_b += step
+            step *= 2
+            if at_a >= size:
+                break
+        else:
+            # The lowest bit in which the slices differ tells where.
+            differ = int.from_bytes(some_a, "little") ^ int.from_bytes(some_b, "little")
+            at_a += ((differ & -differ).bit_length() - 1) // 32 * 4
+        run = min(at_a, size) // 4 - a
+        lengths.append(run + 1)
+        a += run
+        b += run
     lengths = np.array(lengths, np.int64)
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     return (np.repeat(np.array(starts_a, np.int64), lengths) + within,
@@ -115,13 +142,11 @@ class Aligner:
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """Numbers of tokens and groups, the groups as text, and the links (first id in the upper
-        32 bits) of a text; all empty if a tokenizer doesn't keep the text's bytes."""
+        32 bits) of a text; all empty if the piece model doesn't keep the text's bytes."""
         if text:
-            whole = " " + text
-            found = [self.encoders[0].encode(whole), self.encoders[1].encode(text)]
-            if all(b"".join(map(side.token_bytes.get, ids)) == whole.encode()
-                   for side, ids in zip(self.encoders, found, strict=True)):
-                ids = [np.array(side, np.int64) for side in found]
+            pieces = self.encoders[1].encode(text)
+            if pieces is not None:
+                ids = [np.array(self.encoders[0].encode(" " + text), np.int64), pieces.astype(np.int64)]
                 ends = [np.cumsum(size[side], dtype=np.int32)
                         for size, side in zip(self.sizes, ids, strict=True)]
                 places = meeting_places(*ends)

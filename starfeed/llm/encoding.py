@@ -74,6 +74,25 @@ class TokenizerFile:
                 for t, i in self.vocabulary.items()}
 
 
+class KnownParts:
+    """The ids of parts of texts met before; when there are too many, those still in use stay."""
+
+    def __init__(self):
+        self.ids: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
+
+    def missing(self, parts: list[str]) -> list[str]:
+        """Which of the parts are new; all others are in ``ids``."""
+        if len(self.ids) > CACHE_ENTRIES:
+            self.ids, self._older = {}, self.ids
+        new = set(parts).difference(self.ids)
+        if self._older:
+            again = new.intersection(self._older)
+            self.ids.update((part, self._older[part]) for part in again)
+            new -= again
+        return list(new)
+
+
 class TextEncoder:
     def __init__(self, path: str):
         file = TokenizerFile(path)
@@ -90,8 +109,7 @@ class TextEncoder:
                                              special_tokens={})
             self._ends_word = np.zeros(highest + 1, bool)
             self._ends_word[[i for t, i in file.vocabulary.items() if t.endswith(file.suffix)]] = True
-            self._known: dict[str, bytes] = {}
-            self._older: dict[str, bytes] = {}
+            self._known = KnownParts()
             self._usual: set[str] = set(map(chr, range(128)))
             self._unusual: set[str] = set()
 
@@ -104,11 +122,9 @@ class TextEncoder:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, self.dtype).tobytes()
         parts = lowered(text).split()
-        if len(self._known) > CACHE_ENTRIES:
-            self._known, self._older = {}, self._known
-        if missing := set(parts).difference(self._known):
+        if missing := self._known.missing(parts):
             self._learn(missing)
-        return b"".join(map(self._known.__getitem__, parts))
+        return b"".join(map(self._known.ids.__getitem__, parts))
 
     def _all_usual(self, characters: set[str]) -> bool:
         for character in characters - self._usual - self._unusual:
@@ -133,11 +149,7 @@ class TextEncoder:
                 return False
         return True
 
-    def _learn(self, missing: set[str]) -> None:
-        """Add the missing parts; a full cache starts anew with those still in use."""
-        again = [part for part in missing if part in self._older] if self._older else []
-        self._known.update(zip(again, map(self._older.__getitem__, again), strict=True))
-        new = list(missing.difference(again))
+    def _learn(self, new: list[str]) -> None:
         for at in range(0, len(new), WORDS_PER_CALL):
             some = new[at:at + WORDS_PER_CALL]
             text = " ".join(some)
@@ -150,7 +162,7 @@ class TextEncoder:
             ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
             cuts = (ends[[0, *ends_part]] * self.dtype.itemsize).tolist()
             data = ids.tobytes()
-            self._known.update({part: data[start:end] for part, start, end in
+            self._known.ids.update({part: data[start:end] for part, start, end in
                                 zip(some, cuts, cuts[1:], strict=False)})
 
 
@@ -175,6 +187,7 @@ class ByteEncoder:
             "bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ids, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
+        """The text's ids; their bytes, one after another, are those of the text."""
         if not self._merges or LONG_SPACE.search(text):
             return self._tokenizer.encode(text, add_special_tokens=False).ids
         return self._merges.encode_ordinary(text)

@@ -117,6 +117,15 @@ def daily_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily.reports_frame(spark, reports)
 
 
+def fact_key_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which keys each day of a catch-up changed on facts that were there before it.
+
+    The load writes these changes beside the facts, once, also when it is stopped and run again.
+    """
+    ws, _ = _caught_up(spark, root)
+    return ws.warehouse.key_changes()
+
+
 def loadable_of(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """The loadable records of one feed date; only that date's keys are read."""
     accepted = validate.accepted(validate.annotate(

@@ -79,7 +79,7 @@ def distinct_customers(batch: DataFrame) -> DataFrame:
     return batch.select(*CUSTOMER_DIM.columns).distinct()
 
 
-def _unloaded(candidates: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def unloaded(candidates: DataFrame, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Candidate rows whose ``keys`` equal no table row (a null never matches)."""
     existing = table.select(*keys)
     cond = [candidates[k] == existing[k] for k in keys]
@@ -94,25 +94,25 @@ def _numbered(rows: DataFrame, spec: DimensionSpec, table: DataFrame) -> DataFra
 
 def new_payments(batch: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct batch payments whose method, card and total are not yet stored, with ids."""
-    fresh = _unloaded(distinct_payments(batch), payments, PAYMENT_DIM.loaded_on)
+    fresh = unloaded(distinct_payments(batch), payments, PAYMENT_DIM.loaded_on)
     return _numbered(fresh, PAYMENT_DIM, payments)
 
 
 def new_customers(batch: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct batch customers not yet stored (exact name, phone and email), with ids."""
-    fresh = _unloaded(distinct_customers(batch), customers, CUSTOMER_DIM.loaded_on)
+    fresh = unloaded(distinct_customers(batch), customers, CUSTOMER_DIM.loaded_on)
     return _numbered(fresh, CUSTOMER_DIM, customers)
 
 
 def new_platforms(batch: DataFrame, platforms: DataFrame) -> DataFrame:
     """Batch platform names not yet stored (exact match), with ids in name order."""
     names = batch.select(F.col("platform").alias("platform_name")).distinct()
-    fresh = _unloaded(names, platforms, PLATFORM_DIM.loaded_on)
+    fresh = unloaded(names, platforms, PLATFORM_DIM.loaded_on)
     return _numbered(fresh, PLATFORM_DIM, platforms)
 
 
 def new_restaurants(batch: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Batch restaurant ids not yet stored, each under the lowest name the batch gives it."""
     per_id = batch.groupBy("restaurant_id").agg(F.min("restaurant_name").alias("restaurant_name"))
-    fresh = _unloaded(per_id, restaurants, RESTAURANT_DIM.loaded_on)
+    fresh = unloaded(per_id, restaurants, RESTAURANT_DIM.loaded_on)
     return fresh.select(*S.RESTAURANTS.column_names)

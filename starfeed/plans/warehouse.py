@@ -1,23 +1,16 @@
 """The star schema as Parquet tables in one folder, loaded incrementally.
 
-Parquet tables cannot be updated in place, so a load is arranged so that a
-rerun after a stop at any point ends with the tables of one clean run:
-
-1. dimension rows are appended first; a rerun recognises them through the
-   "already loaded" anti joins and adds nothing twice, and because new ids
-   continue from the stored maximum, ids once given never change;
-2. new facts are appended next, with their four keys already resolved against
-   the enlarged dimensions; a rerun finds their reservation ids and skips them;
-3. earlier facts whose keys the batch changes are rewritten, but only the
-   ``load_date`` partitions that hold such a fact: the new partition contents are
-   written in full under ``_rewrites`` beside the tables, then swapped in with a
-   dynamic partition overwrite. If that swap is interrupted, partitions may be
-   missing until the next load, which repeats it from there before it reads the
-   facts. Partitions whose keys do not change are not touched, so a rerun that
-   changes nothing writes nothing.
-
-The layout assumes a single writer. It is not atomic across tables; the order
-above is what keeps a rerun correct.
+Parquet tables cannot be updated in place, so a load is written whole beside the tables first, under
+``_loads``: the new rows of each dimension, the full new contents of the fact partitions that it
+touches, and the keys that it changes on earlier facts. Once all of that is there, it is put
+in place: dimension rows that are not in their table yet are appended, and the partitions are swapped
+in with a dynamic partition overwrite. Each of these steps can be repeated. A load that stops before
+its files are complete has changed nothing; one that stops later is finished by the next load before
+it reads the tables. Either way, the tables end as after one clean run, whichever days were loaded
+together. While an interrupted swap waits for the next load, partitions may be missing.
+
+Only ``load_date`` partitions that gain facts or whose keys change are written again, so a rerun that
+changes nothing writes nothing. The layout assumes a single writer.
 """
 
 from __future__ import annotations
@@ -34,7 +27,7 @@ from pyspark.sql import types as T
 
 from starfeed import schema as S
 from starfeed.operators import keymaps as K
-from starfeed.plans import star_load
+from starfeed.plans import day_loads, star_load
 from starfeed.session import ensure_checkpointing
 from starfeed.sources.tables import Star, conform_table
 
@@ -42,6 +35,11 @@ log = logging.getLogger(__name__)
 
 REWRITES = "_rewrites"
 SWAPPED = "_SWAPPED"  # marks a rewrite whose partitions are all in place
+LOADS = "_loads"
+ADDED = "added"
+KEY_CHANGES = "key_changes"
+READY = "_READY"  # marks a load that is completely written beside the tables
+IN_PLACE = "_IN_PLACE"  # marks a load that the tables hold
 
 _TYPES = {
     "bigint": T.LongType(),
@@ -127,39 +125,99 @@ class Warehouse:
             self.append(name, df)
 
     def load(self, batch: DataFrame, load_date: dt.date | str | None) -> dict[str, int]:
-        """Load a conformed batch; returns rows added per table.
+        """Load a conformed batch as one; returns rows added per table.
 
         ``load_date`` stamps the new facts; None stamps each with its feed date.
         """
+        day = F.lit(load_date).cast("date")
+        if load_date is None:
+            day = F.lit(batch.agg(F.max("feed_date")).first()[0]).cast("date")
+            batch = batch.withColumn("load_date", F.col("feed_date"))
+        counts = self.load_days(batch.withColumn("feed_date", day))
+        return {name: sum(day[name] for day in counts.values()) for name in star_load.LOAD_ORDER}
+
+    def load_days(self, batch: DataFrame) -> dict[dt.date, dict[str, int]]:
+        """Load each feed date of a conformed batch onto the tables that the day before left.
+
+        All days are computed together (see :mod:`starfeed.plans.day_loads`) and committed as one.
+        Returns the rows that each day added to each table.
+        """
         ensure_checkpointing(self.spark)
-        self.finish_rewrites()
+        self.finish_loads()
         batch = batch.persist()
         try:
             before = self.star()
-            added = star_load.new_dimension_rows(batch, before)
-            counts = {}
-            for name in ("payments", "customers", "restaurants", "platforms"):
-                # Payments, customers and platforms come from a checkpointed numbering;
-                # restaurants from the persisted batch, so counting and writing are cheap.
-                rows = added[name]
-                counts[name] = rows.count()
-                if counts[name]:
-                    self.append(name, rows)
-
-            enlarged = self.star()
-            lowest = K.lowest_keys(batch, enlarged).checkpoint(eager=True)
-            fresh = star_load.new_facts(batch, enlarged.reservations, load_date)
-            fresh = K.apply_keys(fresh, lowest).checkpoint(eager=True)
-            counts["reservations"] = fresh.count()
-            if counts["reservations"]:
-                self.append("reservations", fresh)
-
-            self.update_keys(lowest)
+            loads = day_loads.load_days(batch, before)
+            folder = f"{LOADS}/{uuid.uuid4().hex}"
+            for name, rows in loads.added.items():
+                target = f"{folder}/{ADDED}/{name}"
+                rows.hint("rebalance").write.parquet(self.path(target))
+                loads.added[name] = self.spark.read.schema(rows.schema).parquet(self.path(target))
+            day_loads.key_changes(loads, before.reservations).hint("rebalance").write.parquet(
+                self.path(f"{folder}/{KEY_CHANGES}"))
+            self._write_facts(loads, before.reservations, f"{folder}/reservations")
+            self._mark(f"{folder}/{READY}")
+            self._put_in_place(folder)
+            counts = {row["feed_date"]: dict.fromkeys(star_load.LOAD_ORDER, 0)
+                      for row in batch.select("feed_date").distinct().collect()}
+            for name, rows in loads.added.items():
+                for day, n in rows.groupBy("loaded_on").count().collect():
+                    counts[day][name] = n
             log.info("rows added: %s", counts)
-            return {name: counts[name] for name in star_load.LOAD_ORDER}
+            return counts
         finally:
             batch.unpersist()
 
+    def _write_facts(self, loads: day_loads.DayLoads, facts: DataFrame, target: str) -> None:
+        """Write the new contents of every fact partition that the loads touch."""
+        last = day_loads.last_keys(loads).checkpoint(eager=True)
+        added = loads.added["reservations"].drop("loaded_on")
+        changed = facts.join(last, "reservation_id").filter(_any_key_changes(S.FACT_KEY_COLUMNS))
+        # One value for each date that the table and the batch span.
+        dates = [row["load_date"] for row in changed.select("load_date").union(
+            added.select("load_date")).distinct().collect()]
+        if dates:
+            part = facts.filter(F.col("load_date").isin(dates)).unionByName(added)
+            (K.apply_keys(part, last).hint("rebalance", "load_date")
+             .write.partitionBy("load_date").parquet(self.path(target)))
+
+    def _put_in_place(self, folder: str) -> None:
+        """Bring a completely written load into the tables; repeating it changes nothing."""
+        for name, spec in day_loads.DIMENSIONS.items():
+            key = spec.id_column or spec.loaded_on[0]
+            rows = self.spark.read.parquet(self.path(f"{folder}/{ADDED}/{name}"))
+            fresh = rows.join(self.read(name).select(key), key, "left_anti").checkpoint(eager=True)
+            if not fresh.isEmpty():
+                self.append(name, fresh)
+        if self.exists(f"{folder}/reservations"):
+            self._swap_in(f"{folder}/reservations")
+        changes = self.spark.read.schema(day_loads.KEY_CHANGES).parquet(
+            self.path(f"{folder}/{KEY_CHANGES}"))
+        (changes.withColumn("load_id", F.lit(folder.rsplit("/", 1)[1])).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
+         .parquet(self.path(KEY_CHANGES)))
+        self._mark(f"{folder}/{IN_PLACE}")
+
+    def finish_loads(self) -> None:
+        """Put in place what earlier loads and key updates had written when they stopped."""
+        self.finish_rewrites()
+        fs, folder = self._located(LOADS)
+        for status in fs.listStatus(folder) if fs.exists(folder) else ():
+            load = f"{LOADS}/{status.getPath().getName()}"
+            if self.exists(f"{load}/{READY}") and not self.exists(f"{load}/{IN_PLACE}"):
+                log.warning("finishing the interrupted load %s", self.path(load))
+                self._put_in_place(load)
+
+    def key_changes(self) -> DataFrame:
+        """The keys that loads changed on earlier facts (see ``day_loads.key_changes``)."""
+        if not self.exists(KEY_CHANGES):
+            return self.spark.createDataFrame([], day_loads.KEY_CHANGES)
+        return self.spark.read.schema(day_loads.KEY_CHANGES).parquet(self.path(KEY_CHANGES))
+
+    def _mark(self, name: str) -> None:
+        fs, mark = self._located(name)
+        fs.create(mark).close()
+
     def update_keys(self, lowest: DataFrame,
                     columns: tuple[str, ...] = S.FACT_KEY_COLUMNS) -> None:
         """Set the ``columns`` of stored facts to the keys in ``lowest`` (see ``keymaps.lowest_keys``).
@@ -196,8 +254,7 @@ class Warehouse:
         (replacement.hint("rebalance", "load_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(self.path("reservations")))
-        fs, mark = self._located(f"{rewrite}/{SWAPPED}")
-        fs.create(mark).close()
+        self._mark(f"{rewrite}/{SWAPPED}")
 
 
 def _any_key_changes(columns: tuple[str, ...]):

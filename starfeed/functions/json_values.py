@@ -45,3 +45,13 @@ def rendered(value: Column) -> Column:
 
 def as_type(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
+
+
+def with_quoted_numbers(body: Column, names: tuple[str, ...]) -> Column:
+    """The body with the numbers of these fields as strings, so that they can be read as sent.
+
+    Quotes inside a string are escaped, so the pattern meets a field's name only where it is a name.
+    """
+    space = "[ \\t\\r\\n]*"
+    return F.regexp_replace(
+        body, f'("(?:{"|".join(names)})"{space}:{space})(-?[0-9][0-9.eE+-]*+)', '$1"$2"')

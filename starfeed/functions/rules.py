@@ -107,22 +107,28 @@ def timestamp_value(text: Column, epoch: Column) -> Column:
 
 # --- Decimal amounts --------------------------------------------------------
 
-# An exponent of more than six digits names a value too long to write out; it is not accepted.
-DECIMAL_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,6})?\\z"
+# Exponents of more than 18 digits don't fit the arithmetic here; such text is not accepted.
+DECIMAL_TEXT_PATTERN = "^[+-]?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,18})?\\z"
 _NUMBER_PARTS = "^([+-]?)([0-9]*)(?:\\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\\z"
+INEXACT_KINDS = ("FLOAT", "DOUBLE")
+#: Numbers with more digits than this in plain notation keep a power of ten.
+MOST_DIGITS = 1_000_000
 
 
-def decimal_numeral(text: Column, kind: Column, rendered: Column) -> Column:
-    """Numeral text of an amount: a string numeral as sent, or a JSON number as the
-    variant renders it; null for anything else (booleans, NaN, other text)."""
-    return (F.when(text.rlike(DECIMAL_TEXT_PATTERN), text)
-            .when(kind.rlike(NUMBER_KINDS), rendered))
+def decimal_numeral(text: Column, kind: Column, rendered: Column, sent: Column) -> Column:
+    """Numeral text of an amount: a string numeral as sent, or a JSON number as the variant renders
+    it or, where that went through a double, as it was ``sent``; null for anything else
+    (booleans, NaN, other text)."""
+    number = F.when(kind.isin(*INEXACT_KINDS), F.coalesce(sent, rendered)).otherwise(rendered)
+    numeral = F.when(kind.rlike(NUMBER_KINDS), number).otherwise(text)
+    return F.when(numeral.rlike(DECIMAL_TEXT_PATTERN), numeral)
 
 
 def with_plain_decimals(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add, for each ``source -> target``, the exact value of the numeral in
     ``source`` in plain notation: no exponent, no leading plus, no leading or
-    trailing zeros beyond the units digit; zero is ``0``.
+    trailing zeros beyond the units digit; zero is ``0``. A value of more than
+    ``MOST_DIGITS`` digits is written as a whole number and a power of ten, ``125e9999998``.
 
     Done in three projections so that each intermediate part is computed once.
     """
@@ -131,7 +137,7 @@ def with_plain_decimals(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         t = F.col(src)
         p = f"_{dst}"
         exponent = F.coalesce(
-            F.nullif(F.regexp_extract(t, _NUMBER_PARTS, 4), F.lit("")).try_cast("int"),
+            F.nullif(F.regexp_extract(t, _NUMBER_PARTS, 4), F.lit("")).try_cast("bigint"),
             F.lit(0))
         int_part = F.regexp_extract(t, _NUMBER_PARTS, 2)
         step1 += [
@@ -157,12 +163,18 @@ def with_plain_decimals(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         p = f"_{dst}"
         sig, point = F.col(p + "_sig"), F.col(p + "_point")
         n = F.length(sig)
+        length = F.greatest(point, F.lit(1)) + F.greatest(n - point, F.lit(0))
+
+        def zeros(count: Column) -> Column:
+            return F.repeat(F.lit("0"), F.least(count, F.lit(MOST_DIGITS)).cast("int"))
+
         body = (
             F.when(n == 0, F.lit("0"))
-            .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
-            .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n)))
-            .otherwise(F.concat(F.substring(sig, F.lit(1), point), F.lit("."),
-                                F.substr(sig, point + 1))))
+            .when(length > MOST_DIGITS, F.concat(sig, F.lit("e"), (point - n).cast("string")))
+            .when(point <= 0, F.concat(F.lit("0."), zeros(-point), sig))
+            .when(point >= n, F.concat(sig, zeros(point - n)))
+            .otherwise(F.concat(F.substring(sig, F.lit(1), point.cast("int")), F.lit("."),
+                                F.substr(sig, point.cast("int") + 1))))
         negative = (F.col(p + "_sign") == F.lit("-")) & (n > 0)
         step3.append(F.when(F.col(src).isNotNull(),
                             F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body))

@@ -85,8 +85,19 @@ def int_from_text(text: Column) -> Column:
 
 def money(text: Column) -> Column:
     """An exact decimal text rounded once to two places, halves away from zero; null
-    when the rounded value needs more than eight integer digits."""
-    return text.try_cast(MONEY_TYPE)
+    when the rounded value needs more than eight integer digits.
+
+    Very long texts are cut first, as parsing them is costly: half a unit shows in the third place.
+    Of those that keep a power of ten, only tiny ones are stored.
+    """
+    digits, power = F.substring_index(text, "e", 1), F.substring_index(text, "e", -1)
+    whole = F.substring_index(text, ".", 1)
+    tiny = F.length(digits) + power.try_cast("bigint") < -2
+    return (F.when(text.contains("e"), F.when(tiny, F.lit(0)))
+            .when(F.length(text) <= 40, text.try_cast(MONEY_TYPE))
+            .when(F.length(whole) <= 20,
+                  F.substring(text, F.lit(1), F.length(whole) + 4).try_cast(MONEY_TYPE))
+            .cast(MONEY_TYPE))
 
 
 def trim_null_tokens(accepted: DataFrame) -> DataFrame:

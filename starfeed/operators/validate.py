@@ -82,6 +82,11 @@ def annotate(extracted: DataFrame) -> DataFrame:
         J.as_type(fv("party_size"), "decimal(38,18)").alias("n_party_size"),
         J.as_type(fv("party_size"), "boolean").alias("b_party_size"),
         *[J.as_type(fv(n), "decimal(38,6)").alias(f"n_{n}") for n in S.TIMESTAMP_FIELDS])
+    # Amounts that a variant holds as doubles are read once more, as the text they were sent as.
+    inexact = F.array_contains(F.array(*[F.col(f"k_{_slot(n)}").isin(*R.INEXACT_KINDS)
+                                         for n in S.AMOUNT_FIELDS]), True)
+    typed = typed.withColumn(
+        "_sent", F.when(inexact, J.parse(J.with_quoted_numbers(body, S.AMOUNT_FIELDS))))
 
     def k(name: str) -> Column:
         return F.col(f"k_{_slot(name)}")
@@ -115,7 +120,8 @@ def annotate(extracted: DataFrame) -> DataFrame:
         R.normalised_email(text("customer_email")).alias("customer_email"),
         *[R.timestamp_value(text(n), R.epoch_value(text(n), k(n), F.col(f"n_{n}"))).alias(n)
           for n in S.TIMESTAMP_FIELDS],
-        *[R.decimal_numeral(text(n), k(n), F.col(f"r_{_slot(n)}")).alias(f"numeral_{n}")
+        *[R.decimal_numeral(text(n), k(n), F.col(f"r_{_slot(n)}"),
+                            J.rendered(J.field(F.col("_sent"), f"payment.{n}"))).alias(f"numeral_{n}")
           for n in S.AMOUNT_FIELDS],
         *[text(n).alias(f"text_{n}") for n in S.TEXT_FIELDS],
         *[text(n).alias(f"text_{n}") for n in S.PAYMENT_TEXT_FIELDS])

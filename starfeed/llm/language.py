@@ -23,7 +23,7 @@ from starfeed.llm.common import stored
 
 ORDER = 4
 DISCOUNT = 0.75
-CHAR_BITS = 15
+CHAR_BITS = 16
 #: Above so many entries of all models (about 120 MB) scoring joins them instead of broadcasting.
 BROADCAST_ENTRIES = 10_000_000
 #: Probability of a character before anything is known.
@@ -31,9 +31,9 @@ FLOOR = 1e-4
 #: Words a task remembers before it starts anew, and texts it splits at once.
 WORDS_HELD = 200_000
 TEXTS_AT_ONCE = 200
-#: A document is rejected beyond REJECT_FACTOR times the excess that this share stays within.
-CALIBRATED_SHARE = 0.999
-REJECT_FACTOR = 2.0
+#: A document is rejected if it strays this many times further from its language's usual entropy than
+#: half of the language's different texts do.
+REJECT_FACTOR = 80.0
 UNDETERMINED = "und"
 
 
@@ -48,7 +48,8 @@ def grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letter = np.array([chr(k).isalpha() for k in kinds])[which]
     word = np.cumsum(space) - space
     keep = letter | space
-    chars = (points[keep] & (2**CHAR_BITS - 1)).astype(np.int64)
+    # Letters beyond the first 65,536 characters share the codes that no character has.
+    chars = np.where(points < 2**CHAR_BITS, points, 0xD800 + points % 2048)[keep].astype(np.int64)
     space, word = space[keep], word[keep]
     first = np.concatenate(([True], space[:-1]))
     place = np.arange(len(chars))
@@ -118,8 +119,9 @@ class LanguageModels:
         for lang in range(len(self.languages)):
             chance = np.full(len(grams), FLOOR)
             for order in range(1, ORDER + 1):
-                gram = grams & ((1 << CHAR_BITS * order) - 1)
-                left = self._look_up(part(lang, order, 1), gram >> CHAR_BITS, 1.0)
+                gram = grams & last(order)
+                context = (gram.view(np.uint64) >> np.uint64(CHAR_BITS)).view(np.int64)
+                left = self._look_up(part(lang, order, 1), context, 1.0)
                 chance = self._look_up(part(lang, order, 0), gram, 0.0) + left * chance
             found[:, lang] = np.log(chance)
         return found
@@ -132,8 +134,13 @@ class LanguageModels:
         return np.where(grams[at] == codes, values[at], missing)
 
 
-def suffix(gram: str, order: int | Column) -> Column:
-    return F.col(gram).bitwiseAND(F.lit((1 << CHAR_BITS * order) - 1))
+def last(order: int) -> int:
+    """The bits of a gram's last characters; a gram of ``ORDER`` fills all 64."""
+    return -1 if order * CHAR_BITS == 64 else (1 << CHAR_BITS * order) - 1
+
+
+def suffix(gram: str, order: int) -> Column:
+    return F.col(gram).bitwiseAND(F.lit(last(order)))
 
 
 def train(labelled: DataFrame) -> tuple[list[str], DataFrame]:
@@ -153,7 +160,7 @@ def train(labelled: DataFrame) -> tuple[list[str], DataFrame]:
     shorter = longer.select("lang", "g.*").distinct().groupBy("lang", "order", "gram").agg(
         F.count("*").alias("n"))
     grams = shorter.union(counted.select("lang", F.lit(ORDER).alias("order"), "gram", "n"))
-    grams = grams.withColumn("context", F.shiftright("gram", CHAR_BITS))
+    grams = grams.withColumn("context", F.shiftrightunsigned("gram", CHAR_BITS))
     contexts = grams.groupBy("lang", "order", "context").agg(
         F.sum("n").alias("total"), F.count("*").alias("kinds"))
     number = (F.array_position(F.lit(languages or [""]), F.col("lang")) - 1).cast("int")
@@ -226,7 +233,7 @@ def joined_scores(rows: DataFrame, languages: list[str], table: DataFrame) -> Da
     for order in range(1, ORDER + 1):
         asked = kinds.select(suffix("gram", order).alias("gram")).distinct().select(
             "gram", suffix("gram", order - 1).alias("shorter"),
-            F.shiftright("gram", CHAR_BITS).alias("context"))
+            F.shiftrightunsigned("gram", CHAR_BITS).alias("context"))
         known = asked.join(chances, "shorter").join(entries(order, 0, "gram", "own"), "gram", "left").join(
             entries(order, 1, "context", "left"), "context", "left")
         chance = F.transform("chance", lambda shorter, lang: (
@@ -272,7 +279,8 @@ def identify(docs: DataFrame, learn: Column, keep: list[str] | None = None) -> D
     languages, table = train(docs.where(learn))
     text = F.col("text").cast("string")
     columns = [*(F.col(name).alias(new) for name, new in names.items()),
-               F.coalesce(learn & F.col("lang").isNotNull(), F.lit(False)).alias("learned")]
+               F.coalesce(learn & F.col("lang").isNotNull(), F.lit(False)).alias("learned"),
+               F.xxhash64(text).alias("of_text")]
     if table.count() <= BROADCAST_ENTRIES:
         models = LanguageModels(languages, table.toArrow())
         rows = docs.select(*columns, scores(text, models, spark).alias("s"))
@@ -281,16 +289,19 @@ def identify(docs: DataFrame, learn: Column, keep: list[str] | None = None) -> D
                       "documents")
         rows = joined_scores(rows, languages, table).drop("text", "row")
     rows = stored(rows, "language")
-    rows = rows.select(*names.values(), "learned", "s.*")
-    usual = rows.where("learned and n_chars > 0").groupBy("lang_pred").agg(
-        F.percentile_approx("entropy", 0.5).alias("usual"))
+    rows = rows.select(*names.values(), "learned", "of_text", "s.*")
+    # Copies of a text count once, and medians don't move with a few odd texts among the learned ones.
+    known = rows.where("learned and n_chars > 0").groupBy("of_text").agg(
+        *(F.first(c).alias(c) for c in ("lang_pred", "entropy", "n_chars")))
+    usual = known.groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     # A short text strays further from the usual entropy than a long one.
     excess = (F.col("entropy") - F.col("usual")) * F.sqrt(F.expr("n_chars / (n_chars + 1000)"))
-    judged = rows.join(F.broadcast(usual), "lang_pred", "left").withColumn("excess", excess)
-    limits = judged.where("learned and n_chars > 0").groupBy("lang_pred").agg(
-        (REJECT_FACTOR * F.percentile_approx("excess", CALIBRATED_SHARE, 10000)).alias("limit"))
-    rejected = F.coalesce(F.col("excess") > F.col("limit"), F.lit(True)) | (F.col("n_chars") == 0)
-    judged = judged.join(F.broadcast(limits), "lang_pred", "left").withColumn("rejected", rejected)
+    spread = known.join(F.broadcast(usual), "lang_pred").groupBy("lang_pred").agg(
+        F.first("usual").alias("usual"), F.percentile_approx(F.abs(excess), 0.5, 10000).alias("spread"))
+    # One row for each language.
+    judged = rows.join(F.broadcast(spread), "lang_pred", "left")
+    rejected = F.coalesce(excess > REJECT_FACTOR * F.col("spread"), F.lit(True)) | (F.col("n_chars") == 0)
+    judged = judged.withColumn("rejected", rejected)
     new = ("lang_pred", "score", "rejected")
     return judged.select(*(F.col(c).alias(name) for name, c in names.items() if name not in new),
                          *new)

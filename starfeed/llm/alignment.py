@@ -13,7 +13,7 @@ corpus tells which id of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ def meeting_places(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
         starts_a.append(a)
         starts_b.append(b)
         # At this shift the ends may now stay equal: compare ever longer slices until they differ.
-        at_a, at_b, step = 4 * a, 4 * b, 16
+        at_a, at_b, step = 4 * a, 4 * b, 32
         while (some_a := bytes_a[at_a:at_a + step]) == (some_b := bytes_b[at_b:at_b + step]):
             at_a += step
             at_b += step
@@ -115,19 +115,20 @@ def meeting_places(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
             np.repeat(np.array(starts_b, np.int64), lengths) + within)
 
 
-def grouped(ids: list[np.ndarray], places: list[np.ndarray], names: list[np.ndarray]) -> str:
+def grouped(ids: list[np.ndarray], places: list[np.ndarray], names: list[np.ndarray]) -> bytes:
     """The ids of both sides as text, ``a1,a2|b1;a3|b2,b3``: groups end where two tokens do.
 
     ``names`` has two rows for each side: every id followed by a comma, and by what ends a group.
     """
     sizes = [np.diff(place, prepend=0) for place in places]
     order = [np.repeat(places[1] - sizes[1], sizes[0]), np.repeat(places[0], sizes[1])]
-    parts = np.empty(len(ids[0]) + len(ids[1]), object)
+    parts = np.empty(len(ids[0]) + len(ids[1]), max(side.dtype for side in names))
     for side in (0, 1):
         last = np.zeros(len(ids[side]), np.int64)
         last[places[side] - 1] = 1
         parts[order[side] + np.arange(len(last))] = names[side][last, ids[side]]
-    return "".join(parts.tolist())[:-1]
+    # Names are filled up with zero bytes to one length.
+    return parts.tobytes().translate(None, b"\0")[:-1]
 
 
 class Aligner:
@@ -137,32 +138,34 @@ class Aligner:
         for side, end in zip(self.encoders, "|;", strict=True):
             n = max(side.token_bytes) + 1
             self.sizes.append(np.array([len(side.token_bytes.get(i, b"")) for i in range(n)], np.int32))
-            self.names.append(np.array([[f"{i}{mark}" for i in range(n)] for mark in ("," + end)],
-                                       object))
+            self.names.append(np.array([[f"{i}{mark}".encode() for i in range(n)]
+                                        for mark in ("," + end)]))
 
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
+    def align(self, text: str | None) -> tuple[int, int, int, bytes, np.ndarray]:
         """Numbers of tokens and groups, the groups as text, and the links (first id in the upper
         32 bits) of a text; all empty if the piece model doesn't keep the text's bytes."""
         if text:
             pieces = self.encoders[1].encode(text)
             if pieces is not None:
-                ids = [np.array(self.encoders[0].encode(" " + text), np.int64), pieces.astype(np.int64)]
+                ids = [self.encoders[0].encode(" " + text).astype(np.int64), pieces.astype(np.int64)]
                 ends = [np.cumsum(size[side], dtype=np.int32)
                         for size, side in zip(self.sizes, ids, strict=True)]
                 places = meeting_places(*ends)
                 links = ids[0][places[0] - 1] << 32 | ids[1][places[1] - 1]
                 return (len(ids[0]), len(ids[1]), len(links), grouped(ids, places, self.names), links)
-        return 0, 0, 0, "", np.empty(0, np.int64)
+        return 0, 0, 0, b"", np.empty(0, np.int64)
 
 
-def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
+def align(docs: DataFrame, byte_tokenizer: str, piece_model: str,
+          show: Callable[[bytes], str] = bytes.decode) -> DataFrame:
     """The tokens of each whole text by two tokenizers, in groups that cover the same bytes.
 
     ``byte_tokenizer`` is a byte-level tokenizer file, which gets the text after a space, and
     ``piece_model`` a sentencepiece model, which adds that space itself. ``groups`` lists the ids of
     both, and ``links`` has one number for each pair of tokens that end together. A null or empty
     text, or one that a tokenizer changes (white space or characters that it normalises), has no tokens.
-    Rows that repeat a document and null ids are kept; ``row`` tells rows apart.
+    Rows that repeat a document and null ids are kept; ``row`` tells rows apart. ``groups`` is several
+    times as long as the text: where only something made from it is wanted, ``show`` makes that.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = Aligner(byte_tokenizer, piece_model), TaskContext.get().partitionId() << 33
@@ -180,7 +183,8 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
                                     strict=True):
-                rows.append((row, doc_id, *aligner.align(text.as_py())))
+                *counts, groups, links = aligner.align(text.as_py())
+                rows.append((row, doc_id, *counts, show(groups), links))
                 row += 1
                 held += rows[-1][2]
                 if held >= TOKENS_PER_BATCH:

@@ -87,9 +87,9 @@ class KnownParts:
             self.ids, self._older = {}, self.ids
         new = set(parts).difference(self.ids)
         if self._older:
-            again = new.intersection(self._older)
-            self.ids.update((part, self._older[part]) for part in again)
-            new -= again
+            again = {part: self._older[part] for part in new if part in self._older}
+            self.ids.update(again)
+            new.difference_update(again)
         return list(new)
 
 
@@ -186,11 +186,11 @@ class ByteEncoder:
         self._merges = file.in_merge_order and tiktoken.Encoding(
             "bytes", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ids, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The text's ids; their bytes, one after another, are those of the text."""
         if not self._merges or LONG_SPACE.search(text):
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-        return self._merges.encode_ordinary(text)
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._merges.encode_ordinary(text), np.uint32)
 
 
 def encoder(path: str, kind: type = TextEncoder) -> TextEncoder | ByteEncoder:

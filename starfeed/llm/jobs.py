@@ -125,11 +125,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in each document."""
+    def digest(groups: bytes) -> str:
+        return sha256(groups).hexdigest() if groups else ""
+
     aligned = alignment.align(read_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER),
-                              tokenizer_path(PIECE_MODEL))
-    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return alignment.score_links(aligned.select(
-        "row", "doc_id", "n_a", "n_b", "n_groups", "links", digest))
+                              tokenizer_path(PIECE_MODEL), digest)
+    return alignment.score_links(aligned).withColumnRenamed("groups", "groups_sha256")
 
 
 def lines_of_few_documents(spark: SparkSession, folder: str) -> DataFrame:

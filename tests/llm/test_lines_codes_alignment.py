@@ -228,4 +228,4 @@ def test_ids_equal_the_library_on_any_characters():
     for text in texts:
         ids = np.frombuffer(words.encode(text), words.dtype).tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, ascii(text)
-        assert level.encode(text) == bytes_whole.encode(text, add_special_tokens=False).ids
+        assert level.encode(text).tolist() == bytes_whole.encode(text, add_special_tokens=False).ids

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starfeed import schema as S
 from starfeed.jobs import common
-from starfeed.operators import conform, validate
-from starfeed.plans import daily
+from starfeed.functions.frames import materialize
+from starfeed.operators import conform, guests, validate
+from starfeed.plans import daily, star_load
 from starfeed.plans.warehouse import Warehouse
 from starfeed.session import scratch_path
 from starfeed.sources import feeds, stage, tables
@@ -126,6 +127,21 @@ def fact_key_history(spark: SparkSession, root: str) -> DataFrame:
     return ws.warehouse.key_changes()
 
 
+def merge_split_guests(spark: SparkSession, root: str) -> DataFrame:
+    """Which customer rows are one guest, with the facts of each row before they are merged.
+
+    The facts of the whole batch, loaded at once, are written with each guest's lowest id.
+    """
+    after = star_load.load(materialize(common.batch(spark, root)), common.loaded(spark, root)).star
+    facts, merged = materialize(after.reservations), materialize(guests.merge_guests(after.customers))
+    workspace(spark, root, seed=False).warehouse.append("reservations",
+                                                        guests.facts_by_guest(facts, merged))
+    sizes = merged.groupBy("guest_id").agg(F.count("*").alias("guest_rows"))
+    held = facts.groupBy("customer_id").agg(F.count("*").alias("facts"))
+    return merged.join(sizes, "guest_id").join(held, "customer_id", "left").select(
+        "customer_id", "guest_id", "guest_rows", F.coalesce("facts", F.lit(0)).alias("facts"))
+
+
 def loadable_of(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """The loadable records of one feed date; only that date's keys are read."""
     accepted = validate.accepted(validate.annotate(

@@ -156,7 +156,7 @@ class TextEncoder:
             if text.isascii() and text.replace(" ", "").isalpha():
                 words, ends_part = some, range(1, len(some) + 1)
             else:
-                split = list(map(self._word_pattern.findall, some))
+                split = [[part] if part.isalpha() else self._word_pattern.findall(part) for part in some]
                 words, ends_part = [w for part in split for w in part], np.cumsum([*map(len, split)])
             ids = np.array(self._merges.encode_ordinary(WORD_END.join([*words, ""])), self.dtype)
             ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])

@@ -10,15 +10,21 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starfeed.functions.frames import materialize
 from starfeed.jobs import common, loads
 from starfeed.operators import conform, validate
 from starfeed.plans import daily
+from starfeed.schema import BOOKING_CONTRACT, Field, staged_type
 from starfeed.sources import stage
 
 log = logging.getLogger(__name__)
 
+# What was booked besides a table; platforms send it, the booking contract leaves it out.
+EXPERIENCE = Field("experience", "object", fields=(
+    Field("name"), Field("description"), Field("prepaid", "flag"), Field("price", "amount"), Field("currency")))
+
 
 def validate_feed(spark: SparkSession, root: str) -> DataFrame:
     """Stage the valid records and quarantine the others, by date; the decision on each element."""
@@ -33,6 +39,28 @@ def validate_feed(spark: SparkSession, root: str) -> DataFrame:
     return decisions
 
 
+def stage_declared_contract(spark: SparkSession, root: str,
+                            contract: tuple[Field, ...] = (*BOOKING_CONTRACT, EXPERIENCE)) -> DataFrame:
+    """Stage the records that fit a contract with the booked experience, quarantine the others, and
+    return what was booked.
+
+    The stage holds all fields of ``contract``, with where each record came from.
+    """
+    ws = loads.workspace(spark, root, seed=False)
+    annotated = materialize(validate.annotate(common.extracted(spark, root), contract))
+    origin = StructType([StructField("object_key", StringType()), StructField("element_pos", IntegerType())])
+    record = StructType(origin.fields + staged_type(contract).fields)
+    stage.write_stage_dates(
+        validate.accepted(annotated, contract=contract).withColumn("load_date", F.col("feed_date")),
+        ws.stage_root, columns=record.names)
+    stage.write_quarantine_dates(validate.quarantined(annotated), ws.quarantine_root)
+    booked = F.col("experience")
+    return stage.read_stage(spark, ws.stage_root, record=record).select(
+        "object_key", "element_pos", F.col("load_date").alias("feed_date"), "reservation_id",
+        booked["name"].alias("experience_name"), booked["description"].alias("experience_description"),
+        booked["prepaid"].alias("prepaid"), booked["price"].alias("price"), booked["currency"].alias("currency"))
+
+
 def validate_accept(spark: SparkSession, root: str) -> DataFrame:
     return common.accepted(spark, root)
 

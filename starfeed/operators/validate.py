@@ -1,4 +1,4 @@
-"""Record validation: the booking contract applied to every extracted feed element.
+"""Record validation: a declared contract, by default that of bookings, applied to every extracted feed element.
 
 :func:`annotate` parses each element once and evaluates every contract check in
 one projection, next to the normalised values the checks produce. Everything
@@ -17,6 +17,10 @@ with no shuffle.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +33,20 @@ ORIGIN_COLUMNS = ("object_key", "element_pos", "feed_date", "source_platform",
                   "source_restaurant")
 
 
+# The check that reports each rule's failures at the top level of a record, in the order of reasons.
+# Amounts are reported by theirs at any depth, and all that fails inside an object by check_nested.
+_CHECKS = {"text": "check_string", "uuid": "check_uuid", "whole_number": "check_int_range",
+           "email": "check_email", "timestamp": "check_timestamp", "flag": "check_boolean",
+           "amount": "check_decimal", "object": "check_nested"}
+_FLAGS = {"text": "string_ok", "uuid": "uuid_ok", "whole_number": "party_ok", "email": "email_ok",
+          "timestamp": "timestamp_ok", "flag": "boolean_ok", "amount": "decimal_ok", "object": "nested_ok"}
+_TAKEN = {*ORIGIN_COLUMNS, *_FLAGS.values(), "body", "is_record", "missing", "required_ok", "reasons", "valid"}
+
+
 def _all(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
+    out = F.lit(True)
+    for i, c in enumerate(conditions):
+        out = out & c if i else c
     return out
 
 
@@ -40,16 +54,41 @@ def _names_where(pairs: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
 
-_PAYMENT_FIELDS = S.PAYMENT_TEXT_FIELDS + S.AMOUNT_FIELDS
+@dataclass(frozen=True)
+class _Node:
+    """A declared field with its place in the record and the column that holds its value."""
+
+    field: S.Field
+    path: str
+    column: str
+    inner: tuple[_Node, ...]
+
+    def with_inner(self) -> list[_Node]:
+        return [self, *(n for child in self.inner for n in child.with_inner())]
+
+
+def _nodes(contract: tuple[S.Field, ...]) -> tuple[_Node, ...]:
+    """The contract's fields; a value's column is named as its field, or by its path where that
+    name occurs twice or is taken."""
+    def names(fields):
+        return [n for f in fields for n in (f.name.lower(), *names(f.fields))]
+
+    count = Counter(names(contract))
 
+    def place(fields, above):
+        if len({f.name.lower() for f in fields}) < len(fields):
+            raise ValueError(f"a field is declared twice: {[f.name for f in fields]}")
+        return tuple(
+            _Node(f, ".".join([*above, f.name]),
+                  f.name if count[f.name.lower()] == 1 and f.name.lower() not in _TAKEN
+                  else "/" + "/".join([*above, f.name]),
+                  place(f.fields, [*above, f.name])) for f in fields)
 
-def _slot(name: str) -> str:
-    """Column-name stem for a top-level field, or for a payment field (``pay_``)."""
-    return name if name in S.CONTRACT_FIELDS else f"pay_{name}"
+    return place(contract, [])
 
 
-def annotate(extracted: DataFrame) -> DataFrame:
-    """Evaluate every contract check on every element of ``extracted``.
+def annotate(extracted: DataFrame, contract: tuple[S.Field, ...] = S.BOOKING_CONTRACT) -> DataFrame:
+    """Evaluate every check of ``contract`` on every element of ``extracted``.
 
     ``extracted`` has the origin columns and ``body``. The result adds
     ``is_record`` (a JSON object with no repeated key), one ``*_ok`` flag per
@@ -59,129 +98,124 @@ def annotate(extracted: DataFrame) -> DataFrame:
     their types and texts, apply the rules, combine - so that every variant
     lookup happens once per element.
     """
+    top = _nodes(contract)
+    nodes = [n for t in top for n in t.with_inner()]
+    by_rule = {rule: [n for n in nodes if n.field.rule == rule] for rule in S.RULES}
     origin = [c for c in ORIGIN_COLUMNS if c in extracted.columns]
     body = F.col("body")
     parsed = spread_for_cpu(extracted).select(
         *origin, "body", F.when(J.starts_as_object(body), J.parse(body)).alias("_v"))
 
     v = F.col("_v")
-    everything = list(S.CONTRACT_FIELDS) + list(_PAYMENT_FIELDS)
-    picked = parsed.select(
-        *origin, "body", v.isNotNull().alias("is_record"),
-        *[J.field(v, name).alias(f"f_{name}") for name in S.CONTRACT_FIELDS],
-        *[J.field(v, f"payment.{name}").alias(f"f_pay_{name}") for name in _PAYMENT_FIELDS])
+    picked = parsed.select(*origin, "body", v.isNotNull().alias("is_record"),
+                           *[J.field(v, n.path).alias(f"f_{n.column}") for n in nodes])
 
-    def fv(name: str) -> Column:
-        return F.col(f"f_{_slot(name)}")
+    def part(prefix: str, node: _Node) -> Column:
+        return F.col(f"{prefix}_{node.column}")
 
     typed = picked.select(
         *origin, "body", "is_record",
-        *[J.kind(fv(n)).alias(f"k_{_slot(n)}") for n in everything],
-        *[J.rendered(fv(n)).alias(f"r_{_slot(n)}") for n in everything
-          if n not in ("payment",)],
-        J.as_type(fv("party_size"), "decimal(38,18)").alias("n_party_size"),
-        J.as_type(fv("party_size"), "boolean").alias("b_party_size"),
-        *[J.as_type(fv(n), "decimal(38,6)").alias(f"n_{n}") for n in S.TIMESTAMP_FIELDS])
-    # Amounts that a variant holds as doubles are read once more, as the text they were sent as.
-    inexact = F.array_contains(F.array(*[F.col(f"k_{_slot(n)}").isin(*R.INEXACT_KINDS)
-                                         for n in S.AMOUNT_FIELDS]), True)
-    typed = typed.withColumn(
-        "_sent", F.when(inexact, J.parse(J.with_quoted_numbers(body, S.AMOUNT_FIELDS))))
-
-    def k(name: str) -> Column:
-        return F.col(f"k_{_slot(name)}")
-
-    def text(name: str) -> Column:
+        *[J.kind(part("f", n)).alias(f"k_{n.column}") for n in nodes],
+        *[J.rendered(part("f", n)).alias(f"r_{n.column}") for n in nodes if n.field.rule not in ("object", "flag")],
+        *[J.as_type(part("f", n), "decimal(38,18)").alias(f"n_{n.column}") for n in by_rule["whole_number"]],
+        *[J.as_type(part("f", n), "boolean").alias(f"b_{n.column}")
+          for n in by_rule["whole_number"] + by_rule["flag"]],
+        *[J.as_type(part("f", n), "decimal(38,6)").alias(f"n_{n.column}") for n in by_rule["timestamp"]])
+    amounts = by_rule["amount"]
+    if amounts:
+        # Amounts that a variant holds as doubles are read once more, as the text they were sent as.
+        inexact = F.array_contains(F.array(*[part("k", n).isin(*R.INEXACT_KINDS) for n in amounts]), True)
+        names = tuple(dict.fromkeys(re.escape(n.field.name) for n in amounts))
+        typed = typed.withColumn("_sent", F.when(inexact, J.parse(J.with_quoted_numbers(body, names))))
+
+    def text(node: _Node) -> Column:
         """The field's value when it was sent as a JSON string."""
-        return F.when(k(name) == F.lit("STRING"), F.col(f"r_{_slot(name)}"))
-
-    absent = {n: k(n).isNull() for n in everything}
-    json_null = {n: F.coalesce(k(n) == F.lit("VOID"), F.lit(False)) for n in everything}
-    is_string = {n: F.coalesce(k(n) == F.lit("STRING"), F.lit(False)) for n in everything}
+        return F.when(part("k", node) == F.lit("STRING"), part("r", node))
+
+    def value(node: _Node) -> Column:
+        kind = part("k", node)
+        match node.field.rule:
+            case "uuid":
+                return R.canonical_uuid(text(node))
+            case "whole_number":
+                return R.in_range(R.whole_number(text(node), kind, part("n", node), part("b", node)),
+                                  node.field.low, node.field.high)
+            case "email":
+                return R.normalised_email(text(node))
+            case "timestamp":
+                return R.timestamp_value(text(node), R.epoch_value(text(node), kind, part("n", node)))
+            case "flag":
+                return F.when(kind == F.lit("BOOLEAN"), part("b", node))
+            case "object":
+                return F.when(kind.startswith("OBJECT"), F.lit(True))
+            case _:
+                return text(node)
+
+    def left_empty(node: _Node) -> Column:
+        """Whether the field has no value and needs none."""
+        kind, field = part("k", node), node.field
+        null = F.coalesce(kind == F.lit("VOID"), F.lit(False))
+        return (null if field.nullable or field.optional else F.lit(False)) | (
+            kind.isNull() if field.optional else F.lit(False))
 
     missing = _names_where([
-        (n, absent[n] | (json_null[n] if n not in S.NULLABLE_FIELDS else F.lit(False)))
-        for n in S.CONTRACT_FIELDS])
-    string_ok = _all([
-        is_string[n] | (json_null[n] if n in S.NULLABLE_FIELDS else F.lit(False))
-        for n in S.TEXT_FIELDS])
-    payment_is_object = F.coalesce(k("payment").startswith("OBJECT"), F.lit(False))
-
+        (n.field.name, (part("k", n).isNull() | (part("k", n) == F.lit("VOID"))) & ~left_empty(n)) for n in top])
+    may_be_empty = [n for n in nodes if n.field.nullable or n.field.optional]
     ruled = typed.select(
-        *origin, "body", "is_record",
-        missing.alias("missing"),
-        string_ok.alias("string_ok"),
-        payment_is_object.alias("payment_is_object"),
-        (is_string["payment_method"] & is_string["card_last_four"]).alias("payment_texts_ok"),
-        R.canonical_uuid(text("reservation_id")).alias("reservation_id"),
-        R.in_range(R.whole_number(text("party_size"), k("party_size"),
-                                  F.col("n_party_size"), F.col("b_party_size")), 1, 49)
-        .alias("party_size"),
-        R.normalised_email(text("customer_email")).alias("customer_email"),
-        *[R.timestamp_value(text(n), R.epoch_value(text(n), k(n), F.col(f"n_{n}"))).alias(n)
-          for n in S.TIMESTAMP_FIELDS],
-        *[R.decimal_numeral(text(n), k(n), F.col(f"r_{_slot(n)}"),
-                            J.rendered(J.field(F.col("_sent"), f"payment.{n}"))).alias(f"numeral_{n}")
-          for n in S.AMOUNT_FIELDS],
-        *[text(n).alias(f"text_{n}") for n in S.TEXT_FIELDS],
-        *[text(n).alias(f"text_{n}") for n in S.PAYMENT_TEXT_FIELDS])
-
-    plain = R.with_plain_decimals(ruled, {f"numeral_{n}": n for n in S.AMOUNT_FIELDS})
-
-    amounts_ok = _all([F.col(f"numeral_{n}").isNotNull() for n in S.AMOUNT_FIELDS])
+        *origin, "body", "is_record", missing.alias("missing"),
+        *[left_empty(n).alias(f"empty_{n.column}") for n in may_be_empty],
+        *[value(n).alias(n.column) for n in nodes if n.field.rule != "amount"],
+        *[R.decimal_numeral(text(n), part("k", n), part("r", n), J.rendered(J.field(F.col("_sent"), n.path)))
+          .alias(f"numeral_{n.column}") for n in amounts])
+    plain = R.with_plain_decimals(ruled, {f"numeral_{n.column}": n.column for n in amounts})
+
+    def passes(node: _Node, rule: str | None = None) -> Column:
+        """Whether the field and all in it are as declared; with ``rule``, only what that rule is for."""
+        own = [F.col(f"numeral_{node.column}" if node.field.rule == "amount" else node.column).isNotNull()]
+        within = [passes(n, rule) for n in node.inner if rule is None or _has(n, rule)]
+        ok = _all((own if rule in (None, node.field.rule) else []) + within)
+        return ok | part("empty", node) if node in may_be_empty else ok
+
+    flags = {rule: _all([passes(n) for n in top if n.field.rule == rule]) for rule in _FLAGS}
+    flags["amount"] = _all([passes(n, "amount") for n in top if _has(n, "amount")])
     flagged = plain.select(
-        "*",
-        (F.size("missing") == 0).alias("required_ok"),
-        F.col("reservation_id").isNotNull().alias("uuid_ok"),
-        F.col("party_size").isNotNull().alias("party_ok"),
-        F.col("customer_email").isNotNull().alias("email_ok"),
-        _all([F.col(n).isNotNull() for n in S.TIMESTAMP_FIELDS]).alias("timestamp_ok"),
-        (F.col("payment_is_object") & amounts_ok).alias("decimal_ok"),
-    ).drop(*[f"numeral_{n}" for n in S.AMOUNT_FIELDS])
-    flagged = flagged.withColumn(
-        "nested_ok", F.col("decimal_ok") & F.col("payment_texts_ok"))
+        "*", (F.size("missing") == 0).alias("required_ok"),
+        *[flags[rule].alias(name) for rule, name in _FLAGS.items()],
+    ).drop(*[f"numeral_{n.column}" for n in amounts], *[f"empty_{n.column}" for n in may_be_empty])
 
     reasons = F.when(~F.col("is_record"), F.array(F.lit(S.NOT_AN_OBJECT))).otherwise(
-        _names_where([
-            ("check_required", ~F.col("required_ok")),
-            ("check_string", ~F.col("string_ok")),
-            ("check_uuid", ~F.col("uuid_ok")),
-            ("check_int_range", ~F.col("party_ok")),
-            ("check_email", ~F.col("email_ok")),
-            ("check_timestamp", ~F.col("timestamp_ok")),
-            ("check_decimal", ~F.col("decimal_ok")),
-            ("check_nested", ~F.col("nested_ok")),
-        ]))
+        _names_where([("check_required", ~F.col("required_ok")),
+                      *[(_CHECKS[rule], ~F.col(flag)) for rule, flag in _FLAGS.items()]]))
     return (flagged.withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0))
 
 
+def _has(node: _Node, rule: str) -> bool:
+    return any(n.field.rule == rule for n in node.with_inner())
+
+
 def decisions(annotated: DataFrame) -> DataFrame:
     return annotated.select("object_key", "element_pos", "feed_date", "valid", "reasons")
 
 
-def staged_record_columns() -> list[Column]:
-    """The normalised record as the stage holds it, from an annotated frame."""
-    payment = F.struct(
-        F.col("text_payment_method").alias("payment_method"),
-        F.col("text_card_last_four").alias("card_last_four"),
-        *[F.col(name).alias(name) for name in S.AMOUNT_FIELDS])
-    out = []
-    for name in S.STAGED_COLUMNS:
-        if name == "payment":
-            out.append(payment.alias("payment"))
-        elif name in S.TEXT_FIELDS:
-            out.append(F.col(f"text_{name}").alias(name))
-        else:
-            out.append(F.col(name))
-    return out
+def staged_record_columns(contract: tuple[S.Field, ...] = S.BOOKING_CONTRACT) -> list[Column]:
+    """The normalised record as the stage holds it, from a frame annotated by ``contract``."""
+    def staged(node: _Node) -> Column:
+        column = F.col(node.column)
+        if node.field.rule == "object":
+            record = F.struct(*[staged(n) for n in node.inner])
+            column = F.when(column, record) if node.field.nullable or node.field.optional else record
+        return column.alias(node.field.name)
+
+    return [staged(n) for n in _nodes(contract)]
 
 
-def accepted(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accepted(annotated: DataFrame, keep: tuple[str, ...] = (),
+             contract: tuple[S.Field, ...] = S.BOOKING_CONTRACT) -> DataFrame:
     """Valid records in normalised form: origin columns, then the staged record
     (plus any ``keep`` columns of the annotated frame, such as the raw body)."""
     return keep_where(annotated, "valid").select(
-        *ORIGIN_COLUMNS, *staged_record_columns(), *keep)
+        *ORIGIN_COLUMNS, *staged_record_columns(contract), *keep)
 
 
 def quarantined(annotated: DataFrame) -> DataFrame:

@@ -10,54 +10,76 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# Top-level fields every booking record must carry, in contract order.
-CONTRACT_FIELDS = (
-    "reservation_id", "restaurant_id", "restaurant_name", "platform", "status",
-    "date_time", "party_size", "customer_name", "customer_phone", "customer_email",
-    "special_requests", "created_at", "updated_at", "payment",
-)
 
-# Top-level fields that must be JSON strings; special_requests may also be null.
-TEXT_FIELDS = (
-    "restaurant_id", "restaurant_name", "platform", "status",
-    "customer_name", "customer_phone", "special_requests",
-)
+@dataclass(frozen=True)
+class Field:
+    """What one field of a record must be.
 
-NULLABLE_FIELDS = ("special_requests",)
+    ``rule`` is one of ``RULES``. A field must be there and not be null, unless it is ``nullable``
+    or, for one that may also be left out, ``optional``. An ``object`` declares its own ``fields``;
+    a ``whole_number`` lies from ``low`` to ``high``.
+    """
+
+    name: str
+    rule: str = "text"
+    nullable: bool = False
+    optional: bool = False
+    fields: tuple[Field, ...] = ()
+    low: int = -2**31
+    high: int = 2**31 - 1
+
+    def __post_init__(self):
+        if self.rule not in RULES:
+            raise ValueError(f"{self.name}: no rule {self.rule!r}, only {', '.join(RULES)}")
+        if not self.name or set(self.name) & set("./`'\"[]"):
+            raise ValueError(f"{self.name!r} can't be declared as a field")
+
+
+# What each rule stages; an object is staged as a struct of its fields.
+RULES = {"text": T.StringType(), "uuid": T.StringType(), "whole_number": T.IntegerType(),
+         "email": T.StringType(), "timestamp": T.TimestampNTZType(), "amount": T.StringType(),
+         "flag": T.BooleanType(), "object": None}
+
+# What every booking record must carry, in the order in which it is staged.
+BOOKING_CONTRACT = (
+    Field("reservation_id", "uuid"),
+    Field("restaurant_id"),
+    Field("restaurant_name"),
+    Field("platform"),
+    Field("status"),
+    Field("date_time", "timestamp"),
+    Field("party_size", "whole_number", low=1, high=49),
+    Field("customer_name"),
+    Field("customer_phone"),
+    Field("customer_email", "email"),
+    Field("special_requests", nullable=True),
+    Field("created_at", "timestamp"),
+    Field("updated_at", "timestamp"),
+    Field("payment", "object", fields=(
+        Field("payment_method"),
+        Field("card_last_four"),
+        Field("amount_paid", "amount"),
+        Field("tip_amount", "amount"),
+        Field("service_fee", "amount"),
+        Field("total_amount", "amount"),
+    )),
+)
 
 TIMESTAMP_FIELDS = ("date_time", "created_at", "updated_at")
 
 AMOUNT_FIELDS = ("amount_paid", "tip_amount", "service_fee", "total_amount")
 
-PAYMENT_TEXT_FIELDS = ("payment_method", "card_last_four")
+NOT_AN_OBJECT = "not_an_object"
 
-# Names of the record checks, in the order rejection reasons are listed.
-CHECK_NAMES = (
-    "check_required", "check_string", "check_uuid", "check_int_range",
-    "check_email", "check_timestamp", "check_decimal", "check_nested",
-)
 
-NOT_AN_OBJECT = "not_an_object"
+def staged_type(contract: tuple[Field, ...]) -> T.StructType:
+    """The staged record of a contract."""
+    return T.StructType([
+        T.StructField(f.name, staged_type(f.fields) if f.rule == "object" else RULES[f.rule])
+        for f in contract])
+
 
-PAYMENT_STAGED = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PAYMENT_TEXT_FIELDS + AMOUNT_FIELDS])
-
-STAGED_RECORD = T.StructType([
-    T.StructField("reservation_id", T.StringType()),
-    T.StructField("restaurant_id", T.StringType()),
-    T.StructField("restaurant_name", T.StringType()),
-    T.StructField("platform", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("date_time", T.TimestampNTZType()),
-    T.StructField("party_size", T.IntegerType()),
-    T.StructField("customer_name", T.StringType()),
-    T.StructField("customer_phone", T.StringType()),
-    T.StructField("customer_email", T.StringType()),
-    T.StructField("special_requests", T.StringType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("updated_at", T.TimestampNTZType()),
-    T.StructField("payment", PAYMENT_STAGED),
-])
+STAGED_RECORD = staged_type(BOOKING_CONTRACT)
 
 STAGED_COLUMNS = tuple(f.name for f in STAGED_RECORD.fields)
 

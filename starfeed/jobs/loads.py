@@ -31,10 +31,10 @@ class Workspace:
     quarantine_root: str
 
 
-def workspace(spark: SparkSession, root: str, seed: bool = True) -> Workspace:
+def workspace(spark: SparkSession, root: str, seed: bool = True, audited: bool = False) -> Workspace:
     """A fresh warehouse (started from the ``loaded_`` tables), stage and quarantine."""
     base = scratch_path(spark, "work")
-    warehouse = Warehouse(spark, f"{base}/warehouse")
+    warehouse = Warehouse(spark, f"{base}/warehouse", audited)
     if seed:
         warehouse.seed_from(common.loaded(spark, root))
     return Workspace(warehouse, f"{base}/stage", f"{base}/quarantine")
@@ -99,8 +99,8 @@ def daily_feed_to_star(spark: SparkSession, root: str, day: dt.date | None = Non
     return ws.warehouse.read("reservations")
 
 
-def _caught_up(spark: SparkSession, root: str) -> tuple[Workspace, list[daily.DayReport]]:
-    ws = workspace(spark, root)
+def _caught_up(spark: SparkSession, root: str, audited: bool = False) -> tuple[Workspace, list[daily.DayReport]]:
+    ws = workspace(spark, root, audited=audited)
     reports = daily.catch_up(spark, lake(spark, root), ws.warehouse, ws.stage_root,
                              ws.quarantine_root)
     return ws, reports
@@ -127,6 +127,15 @@ def fact_key_history(spark: SparkSession, root: str) -> DataFrame:
     return ws.warehouse.key_changes()
 
 
+def audit_every_load(spark: SparkSession, root: str) -> DataFrame:
+    """Which repeated, missing and dangling keys each day of a catch-up left in the warehouse.
+
+    The load writes the audit beside the tables, once, also when it is stopped and run again.
+    """
+    ws, reports = _caught_up(spark, root, audited=True)
+    return ws.warehouse.key_audit([report.feed_date for report in reports])
+
+
 def merge_split_guests(spark: SparkSession, root: str) -> DataFrame:
     """Which customer rows are one guest, with the facts of each row before they are merged.
 

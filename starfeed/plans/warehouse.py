@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from starfeed import schema as S
 from starfeed.operators import keymaps as K
-from starfeed.plans import day_loads, star_load
+from starfeed.plans import day_loads, load_audit, star_load
 from starfeed.session import ensure_checkpointing
 from starfeed.sources.tables import Star, conform_table
 
@@ -38,6 +38,7 @@ SWAPPED = "_SWAPPED"  # marks a rewrite whose partitions are all in place
 LOADS = "_loads"
 ADDED = "added"
 KEY_CHANGES = "key_changes"
+AUDIT = "key_audit"
 READY = "_READY"  # marks a load that is completely written beside the tables
 IN_PLACE = "_IN_PLACE"  # marks a load that the tables hold
 
@@ -64,6 +65,7 @@ def table_schema(spec: S.TableSpec) -> T.StructType:
 class Warehouse:
     spark: SparkSession
     root: str
+    audited: bool = False  # whether loads keep an audit of the keys
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -155,6 +157,8 @@ class Warehouse:
                 loads.added[name] = self.spark.read.schema(rows.schema).parquet(self.path(target))
             day_loads.key_changes(loads, before.reservations).hint("rebalance").write.parquet(
                 self.path(f"{folder}/{KEY_CHANGES}"))
+            if self.audited:
+                self._write_audit(loads, before, folder)
             self._write_facts(loads, before.reservations, f"{folder}/reservations")
             self._mark(f"{folder}/{READY}")
             self._put_in_place(folder)
@@ -168,6 +172,13 @@ class Warehouse:
         finally:
             batch.unpersist()
 
+    def _write_audit(self, loads: day_loads.DayLoads, before: Star, folder: str) -> None:
+        changes = load_audit.audit_changes(loads, before, self.spark.read.schema(
+            day_loads.KEY_CHANGES).parquet(self.path(f"{folder}/{KEY_CHANGES}")))
+        if self.exists(AUDIT):
+            changes = changes.where(F.col("changed_on") > F.lit(day_loads.BEFORE).cast("date"))
+        changes.coalesce(1).write.parquet(self.path(f"{folder}/{AUDIT}"))    # a few rows per day
+
     def _write_facts(self, loads: day_loads.DayLoads, facts: DataFrame, target: str) -> None:
         """Write the new contents of every fact partition that the loads touch."""
         last = day_loads.last_keys(loads).checkpoint(eager=True)
@@ -191,11 +202,12 @@ class Warehouse:
                 self.append(name, fresh)
         if self.exists(f"{folder}/reservations"):
             self._swap_in(f"{folder}/reservations")
-        changes = self.spark.read.schema(day_loads.KEY_CHANGES).parquet(
-            self.path(f"{folder}/{KEY_CHANGES}"))
-        (changes.withColumn("load_id", F.lit(folder.rsplit("/", 1)[1])).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-         .parquet(self.path(KEY_CHANGES)))
+        for name, schema in ((KEY_CHANGES, day_loads.KEY_CHANGES), (AUDIT, load_audit.AUDIT_CHANGES)):
+            if self.exists(f"{folder}/{name}"):
+                changes = self.spark.read.schema(schema).parquet(self.path(f"{folder}/{name}"))
+                (changes.withColumn("load_id", F.lit(folder.rsplit("/", 1)[1])).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
+                 .parquet(self.path(name)))
         self._mark(f"{folder}/{IN_PLACE}")
 
     def finish_loads(self) -> None:
@@ -214,6 +226,14 @@ class Warehouse:
             return self.spark.createDataFrame([], day_loads.KEY_CHANGES)
         return self.spark.read.schema(day_loads.KEY_CHANGES).parquet(self.path(KEY_CHANGES))
 
+    def key_audit(self, days: list[dt.date]) -> DataFrame:
+        """Repeated, missing and dangling keys as the load of each of ``days`` left them.
+
+        Covers loads by an ``audited`` warehouse, from the first one on without a gap.
+        """
+        return load_audit.audit_as_of(
+            self.spark.read.schema(load_audit.AUDIT_CHANGES).parquet(self.path(AUDIT)), days)
+
     def _mark(self, name: str) -> None:
         fs, mark = self._located(name)
         fs.create(mark).close()

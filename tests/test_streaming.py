@@ -3,6 +3,9 @@ restart after a failed micro-batch ends with the warehouse of an uninterrupted r
 
 import json
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from starfeed.operators import validate
 from starfeed.plans.warehouse import Warehouse
@@ -98,3 +101,23 @@ def test_streams(spark, workdir):
     ingest.FeedStreamLoader(spark, resumed, os.path.join(workdir, "rq")).start(
         lake, checkpoint, 3).awaitTermination()
     assert _tables(resumed) == _tables(clean)
+
+
+def test_elements_of_one_large_file_are_spread(spark, workdir):
+    # Made up: 40 elements of 200 kB each in one file, of random digits, so that they stay large when compressed.
+    digits = random.Random(1)
+    path = os.path.join(workdir, "lake", "2026-03-01", "fork", "resx_2026-03-01.json")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as out:
+        json.dump([digits.randbytes(100_000).hex() for _ in range(40)], out)
+    seen = []
+
+    def note_tasks(elements, batch_id):
+        tasks = elements.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        seen.append([row["count"] for row in tasks])
+
+    (ingest.feed_file_stream(spark, os.path.join(workdir, "lake")).writeStream.foreachBatch(note_tasks)
+     .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True)
+     .start().awaitTermination())
+    assert [sum(counts) for counts in seen] == [40]
+    assert max(seen[0]) < 40

@@ -1,6 +1,7 @@
 """Feed-file splitting, and what the physical plans may and may not contain."""
 
 import os
+import re
 
 from starfeed.jobs import common
 from starfeed.operators import conform, validate
@@ -46,6 +47,19 @@ def test_validation_stays_in_the_jvm(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_texts_are_not_cast_to_numbers(spark, sf0001):
+    """A cast that fails costs more than all other checks of a field, so only numbers are read as numbers."""
+    limit = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        plan = _plan(common.annotated(spark, sf0001))
+    finally:
+        spark.conf.set(limit, before)
+    reads = re.findall(r"(\w*) ?\w*variant_get\(f_\w+#\d+, \$, Decimal", plan)
+    assert len(reads) == 4 and set(reads) == {"THEN"}
+
+
 def test_date_filter_reaches_the_scan(spark, sf0001):
     day = common.latest_feed_date(spark, sf0001)
     plan = _plan(feeds.extract_date(tables.feed_records(spark, sf0001), day))

@@ -121,3 +121,19 @@ def test_elements_of_one_large_file_are_spread(spark, workdir):
      .start().awaitTermination())
     assert [sum(counts) for counts in seen] == [40]
     assert max(seen[0]) < 40
+
+
+def test_files_are_looked_up_in_few_tasks(spark, workdir):
+    for n in range(60):
+        path = os.path.join(workdir, "lake", "2026-03-01", "fork", f"res{n}_2026-03-01.json")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("[1]")
+    query = (ingest.feed_file_stream(spark, os.path.join(workdir, "lake")).writeStream
+             .foreachBatch(lambda elements, batch_id: None)
+             .option("checkpointLocation", os.path.join(workdir, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker()
+    stages = [jobs.getStageInfo(stage) for job in jobs.getJobIdsForGroup(str(query.runId))
+              for stage in jobs.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism

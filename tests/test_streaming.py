@@ -137,3 +137,19 @@ def test_files_are_looked_up_in_few_tasks(spark, workdir):
     stages = [jobs.getStageInfo(stage) for job in jobs.getJobIdsForGroup(str(query.runId))
               for stage in jobs.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_running_counts_are_kept_in_few_partitions(spark, workdir):
+    root = os.path.join(workdir, "lake")
+    _write_lake(root)
+    few, before = 4 * spark.sparkContext.defaultParallelism, spark.conf.get(ingest.SHUFFLE_PARTITIONS)
+    spark.conf.set(ingest.SHUFFLE_PARTITIONS, few + 3)
+    try:
+        query = ingest.start_validation_counts(spark, root, f"{workdir}/counts", f"{workdir}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(ingest.SHUFFLE_PARTITIONS) == str(few + 3)
+    finally:
+        spark.conf.set(ingest.SHUFFLE_PARTITIONS, before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == few
+    # Each of the 8 files holds 6 bookings and a number.
+    assert spark.read.parquet(f"{workdir}/counts").agg(F.sum("elements")).first()[0] == 8 * 7

@@ -34,3 +34,14 @@ def test_every_element_matches_the_model(spark, request, which):
             if g != want[field]:
                 mismatches.append((row["object_key"], row["element_pos"], field, want[field], g))
     assert not mismatches, mismatches[:10]
+
+
+def test_fields_are_read_together(spark):
+    records = spark.createDataFrame(
+        [("2026-03-01/fork/resx_2026-03-01.json", 0, '{"payment": "cash"}'),
+         ("2026-03-01/fork/resx_2026-03-01.json", 1, '{"payment": {"payment_method": null}}')],
+        "object_key string, element_pos int, body string")
+    annotated = validate.annotate(feeds.extract(records))
+    assert [row.nested_ok for row in annotated.orderBy("element_pos").collect()] == [False, False]
+    plan = annotated._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.customer_name" not in plan and "$.payment.card_last_four" not in plan

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ BROADCAST_ENTRIES = 10_000_000
 FLOOR = 1e-4
 #: Words a task remembers before it starts anew, and texts it splits at once.
 WORDS_HELD = 200_000
+#: Words whose grams are counted at once; their arrays take some hundred bytes a letter.
+WORDS_AT_ONCE = 20_000
 TEXTS_AT_ONCE = 200
 #: A document is rejected if it strays this many times further from its language's usual entropy than
 #: half of the language's different texts do.
@@ -70,12 +73,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def flush() -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
-            grams, word = grams_of(list(words))
-            kinds, which = np.unique(grams, return_inverse=True)
-            total = np.bincount(which, np.fromiter(words.values(), float)[word], len(kinds))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(kinds), pa.string()), pa.array(kinds, pa.int64()),
-                 pa.array(total.astype(np.int64))], ["lang", "gram", "n"])
+            held = iter(words.items())
+            while some := dict(islice(held, WORDS_AT_ONCE)):
+                grams, word = grams_of(list(some))
+                kinds, which = np.unique(grams, return_inverse=True)
+                total = np.bincount(which, np.fromiter(some.values(), float)[word], len(kinds))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(kinds), pa.string()), pa.array(kinds, pa.int64()),
+                     pa.array(total.astype(np.int64))], ["lang", "gram", "n"])
         counts.clear()
 
     for batch in batches:

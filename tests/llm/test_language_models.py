@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,17 @@ def test_gibberish_goes_though_some_was_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in language.with_known_language(docs).collect()}
     assert kept - {1000} == set(range(90))
+
+
+def test_grams_are_counted_a_few_words_at_a_time(monkeypatch):
+    asked, whole = [], language.grams_of
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(language, "grams_of", lambda words: asked.append(len(words)) or whole(words))
+    text = "one two three four two five six seven two"
+    batch = pa.RecordBatch.from_pydict({"text": [text, text], "lang": ["en", "en"]})
+    found = Counter()
+    for part in language._count(iter([batch])):
+        for row in part.to_pylist():
+            found[row["lang"], row["gram"]] += row["n"]
+    assert max(asked) == 3
+    assert found == Counter(("en", gram) for gram in whole(text.split() * 2)[0].tolist())

resolve_all_keys: store new facts with their keys

Symptom: resolve_all_keys and the four backfills stored the batch's new facts without keys, then read and wrote the whole fact table again to fill them in.
Evidence: with 566,373 feed elements and 244,838 loaded facts, all 757,319 facts were read three times after they were stored. The job read 5,230,432 rows.
Fix: keys are looked up first. Facts loaded earlier are updated in place as before, and new facts are appended with their keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1579 -> 1807 s, shuffle 7.39 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.10 GB, longest task 60 -> 79 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8247 -> 7696 s, shuffle 44.34 -> 35.87 GB, spill 1.40 -> 1.41 GB, read 18.15 -> 12.62 GB, longest task 104 -> 109 s, peak JVM execution memory of a task 1288 -> 1288 MB; with hot keys, at 1 GB of input CPU 1979 -> 1407 s, shuffle 7.39 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.10 GB, longest task 103 -> 62 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -122,12 +122,17 @@ KEY_TABLES = {column: table for column, table, _ in audit.FOREIGN_KEYS}
 
 
 def _backfilled(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
-    """Set ``columns`` on the facts of a working copy that holds the batch's new facts; all facts after."""
+    """Set ``columns`` on the facts of a working copy and on the batch's new facts; all facts after.
+
+    New facts are stored with their keys, so only facts loaded earlier are written again.
+    """
     batch, star, enlarged = _enlarged(spark, root, *(KEY_TABLES[column] for column in columns))
+    lowest = materialize(K.lowest_keys(batch, enlarged, columns))
     copy = Warehouse(spark, scratch_path(spark, "backfill"))
-    copy.append("reservations", star.reservations.unionByName(
-        star_load.new_facts(batch, star.reservations)))
-    copy.update_keys(materialize(K.lowest_keys(batch, enlarged, columns)), columns)
+    copy.append("reservations", star.reservations)
+    copy.update_keys(lowest, columns)
+    copy.append("reservations", K.apply_keys(
+        star_load.new_facts(batch, star.reservations), lowest, columns))
     return copy.read("reservations")
 
 

@@ -1,11 +1,12 @@
 """What the warehouse and the writing jobs leave on disk, on small invented tables."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from starfeed.jobs import common, records, star
-from starfeed.operators import validate
+from starfeed.operators import conform, validate
 from starfeed.plans.warehouse import Warehouse
 from starfeed.sources import stage
 
@@ -111,3 +112,37 @@ def test_one_key_needs_only_its_dimension(spark, sf0001, monkeypatch):
 def test_backfill_of_all_keys_equals_the_load(spark, sf0001):
     assert _rows(star.resolve_all_keys(spark, sf0001)) == _rows(
         star._loaded_once(spark, sf0001).star.reservations)
+
+
+def _sent(reservation, element, paid):
+    # An invented booking of the second day.
+    return ("2026-01-02/open/resx_2026-01-02.json", element, DAYS[1], reservation, 1, "resx", "open", "confirmed",
+            SEEN, 2, "Guest", "555", "guest@example.com", None, SEEN, SEEN, "card", 4242,
+            Decimal(paid), Decimal(1), Decimal(0), Decimal(paid) + 1)
+
+
+def test_backfill_rewrites_only_earlier_facts(spark, workdir, monkeypatch):
+    loaded = Warehouse(spark, workdir)
+    loaded.create_missing()
+    # One id is loaded twice and sent again, one is not in the batch, and one fact has no id.
+    facts = [_fact("a", DAYS[0], None), _fact("a", DAYS[1], 5), _fact("c", DAYS[0], 6), _fact(None, DAYS[1], None)]
+    loaded.append("reservations", spark.createDataFrame(facts, loaded.read("reservations").schema))
+    # One id is new and sent twice, with different payments.
+    batch = spark.createDataFrame([_sent("a", 0, 30), _sent("n", 1, 20), _sent("n", 2, 10)], ", ".join(
+        f"{name} {kind}" for name, kind in zip(conform.LOADABLE_COLUMNS, (
+            "string int date string bigint string string string timestamp_ntz int string string string string "
+            "timestamp_ntz timestamp_ntz string int" + " decimal(10,2)" * 4).split(), strict=True)))
+    monkeypatch.setattr(common, "batch", lambda *_: batch)
+    monkeypatch.setattr(common, "loaded", lambda *_: loaded.star())
+    stored, update_keys = [], Warehouse.update_keys
+
+    def noted(warehouse, *args):
+        stored.extend(_rows(warehouse.read("reservations")))
+        update_keys(warehouse, *args)
+
+    monkeypatch.setattr(Warehouse, "update_keys", noted)
+    # Payments are numbered by the amount paid, so the new id takes the lower one.
+    assert _rows(star.backfill_payment_key(spark, workdir)) == sorted([
+        _fact("a", DAYS[0], 3), _fact("a", DAYS[1], 3), _fact("c", DAYS[0], 6), _fact(None, DAYS[1], None),
+        *[("n", None, None, "confirmed", SEEN, 2, None, None, SEEN, SEEN, 1, DAYS[1])] * 2], key=repr)
+    assert stored == sorted(facts, key=repr)

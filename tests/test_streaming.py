@@ -153,3 +153,28 @@ def test_running_counts_are_kept_in_few_partitions(spark, workdir):
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == few
     # Each of the 8 files holds 6 bookings and a number.
     assert spark.read.parquet(f"{workdir}/counts").agg(F.sum("elements")).first()[0] == 8 * 7
+
+
+def test_quarantine_stream_leaves_out_values_of_accepted_records(spark, workdir):
+    lake, sink = os.path.join(workdir, "lake"), os.path.join(workdir, "sink")
+    day = "2026-03-01"
+    # Invented elements: a valid booking, one rejected booking sent twice, and three that are no bookings.
+    wrong = json.dumps(_record(5, day, "fork"))
+    elements = [json.dumps(_record(1, day, "fork")), wrong, wrong, "null", '""', "{}"]
+    path = os.path.join(lake, day, "fork", f"resx_{day}.json")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("[" + ", ".join(elements) + "]")
+    fields = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(fields)
+    spark.conf.set(fields, "1000")
+    try:
+        query = ingest.start_quarantine(spark, lake, sink, os.path.join(workdir, "checkpoint"))
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+    finally:
+        spark.conf.set(fields, before)
+    found = {r.element_pos: (r.body, r.source_platform, r.reasons[0]) for r in spark.read.parquet(sink).collect()}
+    assert found == {i: (elements[i], "fork", reason) for i, reason in enumerate(
+        ["check_int_range"] * 2 + ["not_an_object"] * 2 + ["check_required"], 1)}
+    assert "numeral_total_amount" in plan and "_total_amount_digits" not in plan
